@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Pattern of the legacy unwrap: one quote at the start, one at the end, and
 # every backslash anywhere.
@@ -56,8 +56,7 @@ def parse_json_object(text: Column, schema: StructType,
     """
     if corrupt_column is None:
         return F.from_json(text, schema)
-    with_corrupt = StructType(schema.fields + [
-        StructType([]).add(corrupt_column, "string").fields[0]])
+    with_corrupt = StructType(schema.fields + [StructField(corrupt_column, StringType())])
     return F.from_json(text, with_corrupt,
                        {"columnNameOfCorruptRecord": corrupt_column})
 

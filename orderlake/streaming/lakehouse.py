@@ -135,7 +135,8 @@ class Lakehouse:
             part = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
         self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING parquet{part} "
                        f"LOCATION '{self.path(table)}'")
-        if partition_by:
+        if partition_by and self.storage.exists(self.path(table)):
+            # Re-attaching existing data: register its partitions.
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
     def ensure_columns(self, table: str, schema: StructType) -> None:
