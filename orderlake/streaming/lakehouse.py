@@ -76,6 +76,11 @@ class Storage:
                 return True
         return False
 
+    def list_files(self, path: str) -> list[str]:
+        """Full paths of the files directly in a folder."""
+        p, fs = self._fs(path)
+        return [str(st.getPath()) for st in fs.listStatus(p) if st.isFile()]
+
     def delete(self, path: str) -> None:
         p, fs = self._fs(path)
         fs.delete(p, True)
