@@ -64,6 +64,27 @@ def store_daily_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.store_daily_revenue(Inputs(spark, data_dir).orders())
 
 
+def publish_store_daily_revenue(lake: Lakehouse, orders: DataFrame,
+                                first_day: str | None = None,
+                                last_day: str | None = None) -> DataFrame:
+    """Rebuild table ``store_daily_revenue`` (partitioned by day) for the days
+    in [first_day, last_day] (all days when not given); other days are left
+    untouched, so a rerun for a range of days is idempotent."""
+    rows = sales.store_daily_revenue(orders)
+    if first_day is not None:
+        rows = rows.where(F.col("day") >= F.to_date(F.lit(first_day)))
+    if last_day is not None:
+        rows = rows.where(F.col("day") <= F.to_date(F.lit(last_day)))
+    out = lake.replace_partitions("store_daily_revenue", rows, ["day"])
+    return out.select("Country", "StoreID", "day", "orders", "revenue")
+
+
+def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold table of orders and revenue per store and day."""
+    lake = Lakehouse.fresh(spark, "gold")
+    return publish_store_daily_revenue(lake, Inputs(spark, data_dir).orders())
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue_rollup(Inputs(spark, data_dir).orders())
 

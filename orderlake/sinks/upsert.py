@@ -49,8 +49,9 @@ class KeyedTable:
         self.keys = list(keys)
         self.combine = combine
         self.buckets = buckets
-        full = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
-        lake.create(table, full, partition_by=[BUCKET])
+        self.full_schema = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
+        self.path = lake.path(table)
+        lake.storage.mkdirs(self.path)
 
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -74,19 +75,22 @@ class KeyedTable:
             if not touched:
                 incoming.unpersist()
                 return
-            current = (self.lake.read(self.table)
+            current = (self.read_all()
                        .where(F.col(BUCKET).isin(touched))
                        .select(*self.schema.fieldNames(), BUCKET))
             merged = self._merge(current.unionByName(incoming))
             merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
             incoming.unpersist()
-        staged = spark.read.parquet(stage).select(*self.schema.fieldNames(), BUCKET)
+        staged = spark.read.schema(self.full_schema).parquet(stage)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .insertInto(f"{self.lake.database}.{self.table}"))
-        spark.sql(f"REFRESH TABLE {self.lake.name(self.table)}")
+         .partitionBy(BUCKET).parquet(self.path))
+
+    def read_all(self) -> DataFrame:
+        return self.lake.spark.read.schema(self.full_schema).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.lake.read(self.table).select(*self.schema.fieldNames())
+        """The table's rows (without the bucket column)."""
+        return self.read_all().select(*self.schema.fieldNames())
 
 
 def sum_of(c: str) -> Column:

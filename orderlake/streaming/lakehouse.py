@@ -76,6 +76,10 @@ class Storage:
                 return True
         return False
 
+    def mkdirs(self, path: str) -> None:
+        p, fs = self._fs(path)
+        fs.mkdirs(p)
+
     def list_files(self, path: str) -> list[str]:
         """Full paths of the files directly in a folder."""
         p, fs = self._fs(path)
@@ -184,6 +188,31 @@ class Lakehouse:
         if not st.exists(cp_marker):
             st.write_text(cp_marker, checkpoint)
 
+    def replace_partitions(self, table: str, df: DataFrame, partition_by: list[str],
+                           cluster: bool = True) -> DataFrame:
+        """Replace exactly the partitions present in ``df``; other partitions
+        keep their rows.  Returns the whole table as read back.
+
+        Partitioned tables are addressed by path (partition discovery), so a
+        write touches only the folders of its partitions and no catalog
+        bookkeeping per partition is needed.  With ``cluster`` the rows are
+        first gathered by partition value, so each partition is written as
+        one file - right for aggregated tables whose partitions are small (a
+        day of store totals).
+        """
+        data_cols = [c for c in df.columns if c not in partition_by]
+        ordered = df.select(*data_cols, *partition_by)
+        if cluster:
+            ordered = ordered.repartition(*partition_by)
+        (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(table)))
+        return self.read_path(table, ordered.schema)
+
+    def read_path(self, table: str, schema: StructType) -> DataFrame:
+        """A path-addressed (partitioned) table with its declared schema."""
+        self.storage.mkdirs(self.path(table))
+        return self.spark.read.schema(schema).parquet(self.path(table))
+
     def overwrite(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's contents (or create it) and return it read back."""
         writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))

@@ -116,13 +116,17 @@ ALERT_SCHEMA = _schema(("Country", StringType()), ("StoreID", StringType()),
                        ("alerted_at_batch", LongType()))
 
 
+def store_window_counts_table(lake: Lakehouse, name: str) -> KeyedTable:
+    return KeyedTable(lake, f"{name}_counts", STORE_WINDOW_SCHEMA,
+                      ["Country", "StoreID", "window_start"], {"orders": sum_of})
+
+
 def start_hot_store_alerts(silver_stream: DataFrame, lake: Lakehouse, name: str,
                            threshold: int = 6, size_s: int = 300,
                            available_now: bool = False) -> StreamingQuery:
     """Per-store order counts in tumbling windows; windows crossing the
     threshold in a batch are appended to table ``<name>_alerts``."""
-    counts = KeyedTable(lake, f"{name}_counts", STORE_WINDOW_SCHEMA,
-                        ["Country", "StoreID", "window_start"], {"orders": sum_of})
+    counts = store_window_counts_table(lake, name)
     alerts = f"{name}_alerts"
     lake.create(alerts, ALERT_SCHEMA)
     key = ["Country", "StoreID", "window_start"]
@@ -166,11 +170,15 @@ HOURLY_SCHEMA = _schema(("Country", StringType()), ("StoreID", StringType()),
                         ("revenue", DoubleType()))
 
 
+def store_hourly_table(lake: Lakehouse, name: str = "store_hourly") -> KeyedTable:
+    return KeyedTable(lake, name, HOURLY_SCHEMA, ["Country", "StoreID", "hour"],
+                      {"orders": sum_of, "revenue": sum_of})
+
+
 def start_store_hourly_upsert(silver_stream: DataFrame, lake: Lakehouse, name: str = "store_hourly",
                               available_now: bool = False) -> StreamingQuery:
     """Serving table of orders and revenue per store and hour, upserted."""
-    table = KeyedTable(lake, name, HOURLY_SCHEMA, ["Country", "StoreID", "hour"],
-                       {"orders": sum_of, "revenue": sum_of})
+    table = store_hourly_table(lake, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("hour", floor_seconds(F.col("order_time"), 3600))
@@ -187,6 +195,10 @@ HLL_SCHEMA = _schema(("Country", StringType()), ("hour", TimestampType()),
                      ("sketch", BinaryType()))
 
 
+def hourly_sketch_table(lake: Lakehouse, name: str) -> KeyedTable:
+    return KeyedTable(lake, name, HLL_SCHEMA, ["Country", "hour"], {"sketch": hll_union_of})
+
+
 def start_hourly_distinct_sketch(silver_stream: DataFrame, lake: Lakehouse, name: str,
                                  available_now: bool = False) -> StreamingQuery:
     """HLL sketch of OrderIDs per country and hour; a fixed few KB per group.
@@ -194,7 +206,7 @@ def start_hourly_distinct_sketch(silver_stream: DataFrame, lake: Lakehouse, name
     Distinct counting needs no deduplication, so records stream straight
     into the sketches.
     """
-    table = KeyedTable(lake, name, HLL_SCHEMA, ["Country", "hour"], {"sketch": hll_union_of})
+    table = hourly_sketch_table(lake, name)
     orders = (silver_stream.where(F.col("OrderID").isNotNull())
               .withColumn("order_time", order_time(F.col("OrderDate")))
               .where(F.col("order_time").isNotNull()))
@@ -243,12 +255,16 @@ def merge_sessions(rows: DataFrame, gap_s: int) -> DataFrame:
         F.sum("revenue").alias("revenue"))
 
 
+def store_sessions_table(lake: Lakehouse, name: str, gap_s: int = 1800) -> KeyedTable:
+    return KeyedTable(lake, name, SESSION_SCHEMA, ["Country", "StoreID"],
+                      merge=lambda rows: merge_sessions(rows, gap_s))
+
+
 def start_store_sessions(silver_stream: DataFrame, lake: Lakehouse, name: str,
                          gap_s: int = 1800, available_now: bool = False) -> StreamingQuery:
     """Sessions of orders per store separated by gaps longer than ``gap_s``;
     a late order bridging two sessions merges them."""
-    table = KeyedTable(lake, name, SESSION_SCHEMA, ["Country", "StoreID"],
-                       merge=lambda rows: merge_sessions(rows, gap_s))
+    table = store_sessions_table(lake, name, gap_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Orders within one gap-sized slot are all within the gap of each
