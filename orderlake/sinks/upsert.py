@@ -36,7 +36,7 @@ class KeyedTable:
     """A table holding one row per key, merged batch by batch."""
 
     def __init__(self, lake: Lakehouse, table: str, schema: StructType, keys: list[str],
-                 combine: dict[str, Callable[[str], Column]] | None = None, buckets: int = 64,
+                 combine: dict[str, Callable[[str], Column]] | None = None, buckets: int = 16,
                  merge: Callable[[DataFrame], DataFrame] | None = None):
         """``keys`` choose the bucket.  Rows are merged per key with
         ``combine`` (one aggregate per measure column), or by ``merge``, a
