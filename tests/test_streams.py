@@ -180,3 +180,34 @@ def test_store_hourly_equals_batch(spark, odd_dir):
     expected = timed.groupBy("Country", "StoreID", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("TotalAmount").alias("revenue"))
     assert _counter(got) == _counter(expected)
+
+
+def test_join_stream_matches_brute_force(spark, odd_dir):
+    from tests.pyref import ITEM_FIELDS
+
+    path = f"{odd_dir}/topic_messages.parquet"
+
+    def timed(topic, fields):
+        first = {}
+        for r in records(path, {topic}):
+            row = parse(unwrap(text_of(r["value"])), fields)
+            if row[0] is None:
+                continue
+            ts = r["timestamp"]
+            if row not in first or ts < first[row]:
+                first[row] = ts
+        return first
+
+    orders = timed("orders", ORDER_FIELDS)
+    lines = timed("orderitems", ITEM_FIELDS)
+    by_order = defaultdict(list)
+    for o, ts in orders.items():
+        by_order[o[0]].append((o, ts))
+    expected = Counter()
+    for li, lts in lines.items():
+        for o, ots in by_order.get(li[1], []):
+            if abs(lts - ots) <= timedelta(hours=1):
+                expected[(o[0], li[0], round(ots.timestamp() * 1e6), round(lts.timestamp() * 1e6))] += 1
+    got = streams.order_line_join_stream(spark, odd_dir).select(
+        "OrderID", "OrderItemID", F.unix_micros("order_ts"), F.unix_micros("line_ts"))
+    assert _counter(got) == expected
