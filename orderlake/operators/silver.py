@@ -47,12 +47,14 @@ def parse_payloads(df: DataFrame, schema: StructType, *, text_col: str = "value"
                    mode: str = LOSSLESS, keep: list[str] | None = None) -> DataFrame:
     """Unwrap and parse a text column into the schema's columns (flattened).
 
-    ``keep`` names input columns carried next to the parsed fields.
+    ``keep`` names input columns carried next to the parsed fields.  The
+    parsed struct is flattened by a generator (``inline`` of a one-element
+    array, one output row per input row, NULL struct included): filters on
+    parsed fields then stay above it instead of being pushed below with a
+    second copy of the parse.
     """
     parsed = parse_json_object(unwrapped(text_col, mode), schema)
-    fields = [F.col("_parsed")[f.name].alias(f.name) for f in schema.fields]
-    return (df.select(*(keep or []), parsed.alias("_parsed"))
-            .select(*(keep or []), *fields))
+    return df.select(*(keep or []), F.inline(F.array(parsed)))
 
 
 def silver_orders(bronze: DataFrame, mode: str = LOSSLESS) -> DataFrame:
@@ -107,7 +109,8 @@ def classify_payloads(records: DataFrame, topic: str) -> DataFrame:
     id_field = TOPIC_ID_FIELDS[topic]
     text = payload_text(F.col("value"))
     df = records.withColumn("raw", text).withColumn("_u", unwrap_json(F.col("raw")))
-    df = df.withColumn("_p", parse_json_object(F.col("_u"), schema, _CORRUPT))
+    # A generator keeps later filters on the parse result from re-parsing.
+    df = df.select("*", F.explode(F.array(parse_json_object(F.col("_u"), schema, _CORRUPT))).alias("_p"))
     reason = (F.when(F.col("raw").isNull() | (F.col("raw") == ""), F.lit("missing"))
               .when(F.col("_u").isNull() | ~is_json_object(F.col("_u")), F.lit("not_object"))
               .when(F.col("_p")[_CORRUPT].isNotNull(), F.lit("bad_type"))

@@ -41,8 +41,17 @@ class Inputs:
         return TopicLog.in_folder(self.data_dir)
 
     def records(self, topics: list[str] | None = None, pattern: str | None = None) -> DataFrame:
-        """Topic-log records of the selected topics (all copies kept)."""
-        return read_topics(self.spark, self.topic_log, topics=topics, pattern=pattern)
+        """Topic-log records of the selected topics (all copies kept).
+
+        When the log yields fewer input splits than the cluster has cores (a
+        few large files), the records are spread round-robin first so the
+        payload parse runs on every core; with many splits nothing changes.
+        """
+        df = read_topics(self.spark, self.topic_log, topics=topics, pattern=pattern)
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     def silver_orders(self) -> DataFrame:
         """Typed orders, one per 'orders' record (as the silver ingest writes)."""

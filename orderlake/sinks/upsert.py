@@ -37,12 +37,19 @@ class KeyedTable:
 
     def __init__(self, lake: Lakehouse, table: str, schema: StructType, keys: list[str],
                  combine: dict[str, Callable[[str], Column]] | None = None, buckets: int = 16,
-                 merge: Callable[[DataFrame], DataFrame] | None = None):
-        """``keys`` choose the bucket.  Rows are merged per key with
-        ``combine`` (one aggregate per measure column), or by ``merge``, a
-        function from the rows of touched buckets to their merged rows (for
-        tables holding several rows per key, such as sessions)."""
+                 merge: Callable[[DataFrame], DataFrame] | None = None,
+                 bucket_by: Column | None = None):
+        """Rows are merged per key with ``combine`` (one aggregate per measure
+        column), or by ``merge``, a function from the rows of touched buckets
+        to their merged rows (for tables holding several rows per key, such
+        as sessions).
+
+        The bucket is a hash of the keys, or ``bucket_by``: for time-keyed
+        results (windows, hours) the UTC day of the key, so a micro-batch
+        rewrites only the days it touches - usually today - and a late record
+        only its own day."""
         self.lake = lake
+        self.bucket_by = bucket_by
         self.custom_merge = merge
         self.table = table
         self.schema = schema
@@ -54,6 +61,8 @@ class KeyedTable:
         lake.storage.mkdirs(self.path)
 
     def _bucket(self) -> Column:
+        if self.bucket_by is not None:
+            return self.bucket_by.cast("int")
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -93,6 +102,11 @@ class KeyedTable:
         return self.read_all().select(*self.schema.fieldNames())
 
 
+def utc_day_number(column: str) -> Column:
+    """Days since 1970-01-01 (UTC) of a timestamp column, as a bucket."""
+    return F.floor(F.unix_seconds(F.col(column)) / F.lit(86400))
+
+
 def sum_of(c: str) -> Column:
     return F.sum(c)
 
@@ -107,3 +121,68 @@ def max_of(c: str) -> Column:
 
 def hll_union_of(c: str) -> Column:
     return F.hll_union_agg(c, True)
+
+
+class KeyedLog:
+    """A keyed table kept merge-on-read: for tables whose keys are unbounded
+    (every payload, every OrderID), where a micro-batch would touch nearly
+    every hash bucket and a copy-on-write merge would rewrite the table.
+
+    Each micro-batch is reduced to one row per key and written under
+    ``batch=<id>`` (overwriting that folder, so a replayed batch is
+    idempotent): the write costs the batch, not the table.  ``read`` combines
+    the latest base snapshot with the batches written after it; ``compact``
+    writes a new base snapshot (older files are left in place, readers only
+    take the newest base and the batches after it).
+    """
+
+    def __init__(self, lake: Lakehouse, table: str, schema: StructType, keys: list[str],
+                 combine: dict[str, Callable[[str], Column]]):
+        self.lake = lake
+        self.table = table
+        self.schema = schema
+        self.keys = list(keys)
+        self.combine = combine
+        self.path = lake.path(table)
+        self.batch_schema = StructType(list(schema.fields) + [StructField("batch", IntegerType())])
+        lake.storage.mkdirs(f"{self.path}/deltas")
+
+    def _reduce(self, rows: DataFrame) -> DataFrame:
+        measures = [c for c in self.schema.fieldNames() if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(*[self.combine[c](c).alias(c) for c in measures])
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        reduced = self._reduce(batch.select(*self.schema.fieldNames()))
+        reduced.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
+
+    def _base(self) -> tuple[str | None, int]:
+        storage = self.lake.storage
+        marker = f"{self.path}/_base"
+        if not storage.exists(marker):
+            return None, -1
+        folder, upto = storage.read_text(marker).split("\n")[:2]
+        return folder, int(upto)
+
+    def _deltas_after(self, upto: int) -> DataFrame:
+        spark = self.lake.spark
+        deltas = spark.read.schema(self.batch_schema).parquet(f"{self.path}/deltas")
+        return deltas.where(F.col("batch") > upto).drop("batch")
+
+    def read(self) -> DataFrame:
+        """Current rows: the base snapshot merged with later batches."""
+        base, upto = self._base()
+        rows = self._deltas_after(upto)
+        if base is not None:
+            rows = self.lake.spark.read.schema(self.schema).parquet(base).unionByName(rows)
+        return self._reduce(rows)
+
+    def compact(self) -> None:
+        """Write the current rows as a new base snapshot."""
+        spark = self.lake.spark
+        deltas = spark.read.schema(self.batch_schema).parquet(f"{self.path}/deltas")
+        upto = deltas.select(F.max("batch")).first()[0]
+        if upto is None:
+            return
+        folder = f"{self.path}/base-{upto}"
+        self.read().write.mode("overwrite").parquet(folder)
+        self.lake.storage.write_text(f"{self.path}/_base", f"{folder}\n{upto}\n")

@@ -31,7 +31,15 @@ from pyspark.sql.types import (
 
 from orderlake.functions.fields import floor_seconds, order_time
 from orderlake.schemas import ORDER_COLUMNS
-from orderlake.sinks.upsert import BUCKET, KeyedTable, hll_union_of, max_of, min_of, sum_of
+from orderlake.sinks.upsert import (
+    BUCKET,
+    KeyedTable,
+    hll_union_of,
+    max_of,
+    min_of,
+    sum_of,
+    utc_day_number,
+)
 from orderlake.streaming.lakehouse import Lakehouse
 
 # Copies of one order arriving within this much processing time count once.
@@ -87,7 +95,8 @@ def _window_rows(orders: DataFrame, size_s: int, slide_s: int) -> DataFrame:
 
 def windowed_counts_table(lake: Lakehouse, name: str) -> KeyedTable:
     return KeyedTable(lake, name, WINDOW_COUNTS_SCHEMA, ["Country", "window_start"],
-                      {"window_end": max_of, "orders": sum_of, "revenue": sum_of})
+                      {"window_end": max_of, "orders": sum_of, "revenue": sum_of},
+                      bucket_by=utc_day_number("window_start"))
 
 
 def start_windowed_counts(silver_stream: DataFrame, lake: Lakehouse, name: str,
@@ -118,7 +127,8 @@ ALERT_SCHEMA = _schema(("Country", StringType()), ("StoreID", StringType()),
 
 def store_window_counts_table(lake: Lakehouse, name: str) -> KeyedTable:
     return KeyedTable(lake, f"{name}_counts", STORE_WINDOW_SCHEMA,
-                      ["Country", "StoreID", "window_start"], {"orders": sum_of})
+                      ["Country", "StoreID", "window_start"], {"orders": sum_of},
+                      bucket_by=utc_day_number("window_start"))
 
 
 def start_hot_store_alerts(silver_stream: DataFrame, lake: Lakehouse, name: str,
@@ -172,7 +182,7 @@ HOURLY_SCHEMA = _schema(("Country", StringType()), ("StoreID", StringType()),
 
 def store_hourly_table(lake: Lakehouse, name: str = "store_hourly") -> KeyedTable:
     return KeyedTable(lake, name, HOURLY_SCHEMA, ["Country", "StoreID", "hour"],
-                      {"orders": sum_of, "revenue": sum_of})
+                      {"orders": sum_of, "revenue": sum_of}, bucket_by=utc_day_number("hour"))
 
 
 def start_store_hourly_upsert(silver_stream: DataFrame, lake: Lakehouse, name: str = "store_hourly",
@@ -196,7 +206,8 @@ HLL_SCHEMA = _schema(("Country", StringType()), ("hour", TimestampType()),
 
 
 def hourly_sketch_table(lake: Lakehouse, name: str) -> KeyedTable:
-    return KeyedTable(lake, name, HLL_SCHEMA, ["Country", "hour"], {"sketch": hll_union_of})
+    return KeyedTable(lake, name, HLL_SCHEMA, ["Country", "hour"], {"sketch": hll_union_of},
+                      bucket_by=utc_day_number("hour"))
 
 
 def start_hourly_distinct_sketch(silver_stream: DataFrame, lake: Lakehouse, name: str,
