@@ -65,7 +65,7 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.fresh(spark, "quarantine")
     parts = []
     for topic in ("orders", "orderitems"):
-        classified = classify_payloads(distinct_records(inp.records([topic])), topic).persist()
+        classified = classify_payloads(distinct_records(inp.records([topic], spread=True)), topic).persist()
         usable = classified.where(F.col("reason").isNull()).select(F.col("raw").alias("value"))
         lake.overwrite(f"silver_{topic}_usable", parse_payloads(usable, TOPIC_SCHEMAS[topic]))
         parts.append(classified.where(F.col("reason").isNotNull())

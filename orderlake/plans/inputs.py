@@ -40,26 +40,30 @@ class Inputs:
     def topic_log(self) -> TopicLog:
         return TopicLog.in_folder(self.data_dir)
 
-    def records(self, topics: list[str] | None = None, pattern: str | None = None) -> DataFrame:
+    def records(self, topics: list[str] | None = None, pattern: str | None = None,
+                spread: bool = False) -> DataFrame:
         """Topic-log records of the selected topics (all copies kept).
 
-        When the log yields fewer input splits than the cluster has cores (a
-        few large files), the records are spread round-robin first so the
-        payload parse runs on every core; with many splits nothing changes.
+        With ``spread``, when the log yields fewer input splits than the
+        cluster has cores (a few large files), the records are spread
+        round-robin first so the payload parse that follows runs on every
+        core; with many splits nothing changes.  Cheap per-record work does
+        not pay for that shuffle, so it is off by default.
         """
         df = read_topics(self.spark, self.topic_log, topics=topics, pattern=pattern)
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+        if spread:
+            cores = self.spark.sparkContext.defaultParallelism
+            if df.rdd.getNumPartitions() < cores:
+                df = df.repartition(cores)
         return df
 
     def silver_orders(self) -> DataFrame:
         """Typed orders, one per 'orders' record (as the silver ingest writes)."""
-        return orders_from_records(self.records(["orders"]).select("value"))
+        return orders_from_records(self.records(["orders"], spread=True).select("value"))
 
     def silver_order_items(self) -> DataFrame:
         """Typed order lines, one per 'orderitems' record."""
-        return order_items_from_records(self.records(["orderitems"]).select("value"))
+        return order_items_from_records(self.records(["orderitems"], spread=True).select("value"))
 
     def orders(self) -> DataFrame:
         """Distinct typed orders with an OrderID."""
@@ -72,13 +76,13 @@ class Inputs:
     def order_records(self) -> DataFrame:
         """One parsed order per distinct (partition, offset), with record
         position and time."""
-        recs = distinct_records(self.records(["orders"]))
+        recs = distinct_records(self.records(["orders"], spread=True))
         return orders_from_records(recs, keep=["partition", "offset", "timestamp"])
 
     def item_records(self) -> DataFrame:
         """One parsed line per distinct (partition, offset), with record
         position and time."""
-        recs = distinct_records(self.records(["orderitems"]))
+        recs = distinct_records(self.records(["orderitems"], spread=True))
         return order_items_from_records(recs, keep=["partition", "offset", "timestamp"])
 
     def menu_text(self) -> DataFrame:

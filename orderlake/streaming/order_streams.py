@@ -41,6 +41,7 @@ from orderlake.sinks.upsert import (
     utc_day_number,
 )
 from orderlake.streaming.lakehouse import Lakehouse
+from orderlake.streaming.state import state_partitions
 
 # Copies of one order arriving within this much processing time count once.
 DEFAULT_RETENTION = "1 day"
@@ -72,7 +73,8 @@ def _start(stream: DataFrame, lake: Lakehouse, name: str, handler,
         writer = writer.trigger(availableNow=True)
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_partitions(lake.spark):
+        return writer.start()
 
 
 # --- tumbling and sliding windows ----------------------------------------------
