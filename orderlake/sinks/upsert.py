@@ -11,7 +11,7 @@ Parquet tables have no MERGE statement, so a keyed table is laid out in
 
 Step 4 works from the complete staging copy, so a batch replayed after a
 failure redoes only the replacement and never counts a row twice.  On a Delta
-table the same contract is one ``MERGE``; this layout keeps the cost of a
+table the same upsert is one ``MERGE``; this layout keeps the cost of a
 batch proportional to the buckets it touches.
 
 Combine expressions must be associative and commutative (sums, least,

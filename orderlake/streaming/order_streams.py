@@ -16,7 +16,7 @@ the engine's state stays bounded by the retention period.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -36,7 +36,6 @@ from orderlake.sinks.upsert import (
     KeyedTable,
     hll_union_of,
     max_of,
-    min_of,
     sum_of,
     utc_day_number,
 )
@@ -303,5 +302,5 @@ def session_rows(table: DataFrame, gap_s: int = 1800) -> DataFrame:
 __all__ = [
     "timed_orders", "start_windowed_counts", "start_hot_store_alerts",
     "start_store_hourly_upsert", "start_hourly_distinct_sketch", "hourly_distinct_estimates",
-    "start_store_sessions", "session_rows", "merge_sessions", "min_of",
+    "start_store_sessions", "session_rows", "merge_sessions",
 ]
