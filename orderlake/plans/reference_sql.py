@@ -447,3 +447,54 @@ SELECT o."OrderID", l."OrderItemID", o."Country", o."StoreID", l."ItemID", l."Qu
        o.order_ts, l.line_ts
 FROM timed_o o JOIN timed_l l ON o."OrderID" = l."OrderID"
  AND abs(epoch_us(l.line_ts) - epoch_us(o.order_ts)) <= 3600000000"""
+
+ORDER_QUALITY_VIOLATIONS = WITH_ALL + """
+, checked AS (
+  SELECT "OrderID",
+    "OrderID" IS NULL AS no_id,
+    coalesce(NOT (regexp_full_match("StoreID", '[+-]?[0-9]+')
+                  AND TRY_CAST("StoreID" AS INTEGER) BETWEEN 1 AND 50), true) AS store_range,
+    coalesce("PaymentMethod" NOT IN ('Credit Card', 'Cash', 'Mobile Payment'), true) AS payment,
+    coalesce("Country" NOT IN ('India', 'USA', 'UK'), true) AS country,
+    coalesce("GlobalID" <> substr("Country", 1, 3) || '-' || "StoreID", true) AS global_id,
+    (CASE WHEN regexp_full_match("OrderDate", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+          THEN try_strptime("OrderDate", '%Y-%m-%d %H:%M:%S') END) IS NULL AS order_date,
+    coalesce("TotalAmount" < 0, true) AS amount
+  FROM (SELECT DISTINCT "OrderID", "OrderDate", "StoreID", "GlobalID", "Country", "PaymentMethod", "TotalAmount"
+        FROM silver_orders) o
+  WHERE NOT ("OrderID" IS NULL AND "OrderDate" IS NULL AND "StoreID" IS NULL AND "GlobalID" IS NULL
+             AND "Country" IS NULL AND "PaymentMethod" IS NULL AND "TotalAmount" IS NULL)
+)
+SELECT 'no_id' AS rule, count_if(no_id) AS violations, min("OrderID") FILTER (WHERE no_id) AS sample_order_id FROM checked
+UNION ALL SELECT 'store_range', count_if(store_range), min("OrderID") FILTER (WHERE store_range) FROM checked
+UNION ALL SELECT 'payment', count_if(payment), min("OrderID") FILTER (WHERE payment) FROM checked
+UNION ALL SELECT 'country', count_if(country), min("OrderID") FILTER (WHERE country) FROM checked
+UNION ALL SELECT 'global_id', count_if(global_id), min("OrderID") FILTER (WHERE global_id) FROM checked
+UNION ALL SELECT 'order_date', count_if(order_date), min("OrderID") FILTER (WHERE order_date) FROM checked
+UNION ALL SELECT 'amount', count_if(amount), min("OrderID") FILTER (WHERE amount) FROM checked"""
+
+ORDER_ITEM_QUALITY_VIOLATIONS = WITH_ALL + """
+, distinct_lines AS (
+  SELECT DISTINCT "OrderItemID", "OrderID", "ItemID", "ItemName", "Quantity", "UnitPrice", "TotalPrice"
+  FROM silver_items
+  WHERE NOT ("OrderItemID" IS NULL AND "OrderID" IS NULL AND "ItemID" IS NULL AND "ItemName" IS NULL
+             AND "Quantity" IS NULL AND "UnitPrice" IS NULL AND "TotalPrice" IS NULL)
+), checked AS (
+  SELECT l."OrderItemID",
+    l."OrderItemID" IS NULL AS no_id,
+    l."OrderID" IS NULL AS no_order_id,
+    coalesce(NOT l."Quantity" BETWEEN 1 AND 3, true) AS quantity,
+    coalesce(l."UnitPrice" <= 0, true) AS unit_price,
+    l."TotalPrice" IS NULL OR coalesce(l."TotalPrice" <> l."Quantity" * l."UnitPrice", false) AS line_total,
+    m."Id" IS NULL AS unknown_item,
+    m."Id" IS NOT NULL AND coalesce(rtrim(l."ItemName", ' ') <> rtrim(m.menu_item, ' '), true) AS item_name
+  FROM distinct_lines l LEFT JOIN menu_by_id m
+    ON m."Id" = CASE WHEN regexp_full_match(l."ItemID", '[+-]?[0-9]+') THEN TRY_CAST(l."ItemID" AS INTEGER) END
+)
+SELECT 'no_id' AS rule, count_if(no_id) AS violations, min("OrderItemID") FILTER (WHERE no_id) AS sample_item_id FROM checked
+UNION ALL SELECT 'no_order_id', count_if(no_order_id), min("OrderItemID") FILTER (WHERE no_order_id) FROM checked
+UNION ALL SELECT 'quantity', count_if(quantity), min("OrderItemID") FILTER (WHERE quantity) FROM checked
+UNION ALL SELECT 'unit_price', count_if(unit_price), min("OrderItemID") FILTER (WHERE unit_price) FROM checked
+UNION ALL SELECT 'line_total', count_if(line_total), min("OrderItemID") FILTER (WHERE line_total) FROM checked
+UNION ALL SELECT 'unknown_item', count_if(unknown_item), min("OrderItemID") FILTER (WHERE unknown_item) FROM checked
+UNION ALL SELECT 'item_name', count_if(item_name), min("OrderItemID") FILTER (WHERE item_name) FROM checked"""

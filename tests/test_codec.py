@@ -115,3 +115,16 @@ def test_corrupt_column_marks_partial_rows(spark):
     df = spark.createDataFrame([('{"OrderID": "x", "TotalAmount": 1.5}',), ('{"OrderID": "y", "TotalAmount": "a"}',)], "t string")
     got = df.select(parse_json_object(F.col("t"), ORDER_SCHEMA, "_bad").alias("p")).collect()
     assert got[0].p["_bad"] is None and got[1].p["_bad"] is not None and got[1].p["OrderID"] == "y"
+
+
+def test_catalog_csv_with_byte_order_mark(spark, tmp_path):
+    from orderlake.sources.catalog import catalog_max_id, read_menu_csv, type_menu
+
+    # A made-up catalog file in the landed form: byte-order mark, header,
+    # zero-padded ids, a trailing space and an accent in the names.
+    path = tmp_path / "items.csv"
+    path.write_bytes("﻿Id,Item,Price\n001,Burger,50\n002,Café Latte ,32\n010,Fries,45\n".encode("utf-8"))
+    menu = type_menu(read_menu_csv(spark, str(path)))
+    assert [tuple(r) for r in menu.collect()] == [(1, "Burger", 50), (2, "Café Latte ", 32), (10, "Fries", 45)]
+    row = catalog_max_id(menu).collect()[0]
+    assert (row.max_id, row.items, row.dense) == (10, 3, False)
