@@ -10,7 +10,10 @@ Parquet tables have no MERGE statement, so a keyed table is laid out in
 4. replaces exactly those buckets in the table (dynamic partition overwrite).
 
 Step 4 works from the complete staging copy, so a batch replayed after a
-failure redoes only the replacement and never counts a row twice.  On a Delta
+failure redoes only the replacement and never counts a row twice.  A batch
+whose buckets are all new (a new day of a time-keyed table) skips the
+staging copy: a marker records that the buckets were new, so a replay just
+writes them again.  On a Delta
 table the same upsert is one ``MERGE``; this layout keeps the cost of a
 batch proportional to the buckets it touches.
 
@@ -73,25 +76,48 @@ class KeyedTable:
         return rows.groupBy(*self.keys, BUCKET).agg(*aggs)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch (any number of rows per key) into the table."""
+        """Merge one micro-batch (any number of rows per key) into the table.
+
+        When every bucket the batch touches is new, its rows are written
+        straight into those buckets (a marker first records that they were
+        new, so a replay simply rewrites them).  Otherwise the merged buckets
+        are staged under the batch id and then swapped in.
+        """
         spark = batch.sparkSession
         storage = self.lake.storage
         stage = f"{self.lake.staging(self.table)}/batch={batch_id}"
-        if not storage.exists(f"{stage}/_SUCCESS"):
-            incoming = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
-            incoming = self._merge(incoming).persist()
+        done = f"{stage}/_MERGED"
+        if storage.exists(done):
+            self._replace(spark.read.schema(self.full_schema).parquet(stage))
+            return
+        incoming = batch.select(*self.schema.fieldNames()).withColumn(BUCKET, self._bucket())
+        incoming = self._merge(incoming).persist()
+        try:
             touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
             if not touched:
-                incoming.unpersist()
+                return
+            direct = f"{stage}/_NEW_BUCKETS"
+            if storage.exists(direct) or not any(
+                    storage.exists(f"{self.path}/{BUCKET}={b}") for b in touched):
+                storage.write_text(direct, ",".join(map(str, sorted(touched))))
+                self._replace(incoming)
                 return
             current = (self.read_all()
                        .where(F.col(BUCKET).isin(touched))
                        .select(*self.schema.fieldNames(), BUCKET))
             merged = self._merge(current.unionByName(incoming))
-            merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+            (merged.repartition(BUCKET).write.mode("overwrite")
+             .option("partitionOverwriteMode", "static").partitionBy(BUCKET).parquet(stage))
+            # Written only once the staging copy is complete.
+            storage.write_text(done, ",".join(map(str, sorted(touched))))
+        finally:
             incoming.unpersist()
-        staged = spark.read.schema(self.full_schema).parquet(stage)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        self._replace(spark.read.schema(self.full_schema).parquet(stage))
+
+    def _replace(self, rows: DataFrame) -> None:
+        """Overwrite exactly the buckets present in ``rows``, one file each."""
+        (rows.select(*self.schema.fieldNames(), BUCKET).repartition(BUCKET)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
 
     def read_all(self) -> DataFrame:
