@@ -1,11 +1,11 @@
 """Seeded generation of priced orders and order lines, at any size.
 
 Every value is drawn from a hash of (seed, country, order number, field), so
-the same seed gives the same orders however the work is partitioned, and the
-generation is a narrow ``spark.range`` plan: orders are numbered, lines are
-exploded from their order, priced against the catalog with a broadcast join
-(the catalog's size is checked first), and each order's total is the sum of
-its lines' totals.
+the same seed gives the same orders however the work is partitioned.  The
+plan starts from ``spark.range``: orders are numbered, lines are exploded
+from their order, priced against the catalog with a broadcast join (the
+catalog's size is checked first), and each order's total is the sum of its
+lines' totals - the only shuffle, keyed by order.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from orderlake.operators import baskets, quality, sales, sketches, topic_stats
 from orderlake.operators.silver import classify_payloads
 from orderlake.plans.inputs import Inputs, not_null
 from orderlake.sources.catalog import catalog_max_id
+from orderlake.sources.topics import distinct_records
 from orderlake.streaming.lakehouse import Lakehouse
 
 MAIN_COUNTRIES = ("India", "USA", "UK")
@@ -225,7 +226,7 @@ def payload_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     parts = []
     for topic in ("orders", "orderitems"):
-        recs = topic_stats.distinct_records(inp.records([topic]))
+        recs = distinct_records(inp.records([topic], spread=True))
         parts.append(classify_payloads(recs, topic))
     both = parts[0].unionByName(parts[1])
     return (both.where(F.col("reason").isNotNull())
