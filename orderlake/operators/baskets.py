@@ -1,9 +1,8 @@
 """Market-basket analysis: frequent item sets, association rules, pair lift.
 
-Baskets are the distinct ItemIDs per OrderID.  Frequent item sets come from
-Spark's parallel FP-growth, which never enumerates item combinations of a
-basket explicitly; rules and pair measures are derived from its item-set
-counts with joins on the item sets.
+Baskets are the distinct ItemIDs per OrderID.  Frequent item sets and
+association rules come from Spark's parallel FP-growth, which never
+enumerates item combinations of a basket explicitly.
 """
 
 from __future__ import annotations
@@ -27,64 +26,55 @@ def baskets(lines: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("ItemID")).alias("items")))
 
 
-def _fp_growth(basket_df: DataFrame, min_count: int, n_baskets: int,
-               partitions: int | None = None) -> DataFrame:
+def _fp_model(basket_df: DataFrame, min_count: int, n_baskets: int,
+              min_confidence: float = 1.0):
     # FP-growth keeps sets with freq >= ceil(minSupport * n); choose minSupport
     # so that ceiling is exactly min_count.
     min_support = (min_count - 0.5) / n_baskets if n_baskets else 1.0
-    fp = FPGrowth(itemsCol="items", minSupport=min(min_support, 1.0), minConfidence=0.0)
-    if partitions:
-        fp = fp.setNumPartitions(partitions)
-    model = fp.fit(basket_df.select("items"))
+    fp = FPGrowth(itemsCol="items", minSupport=min(min_support, 1.0),
+                  minConfidence=min_confidence)
+    return fp.fit(basket_df.select("items"))
+
+
+def _itemsets(model) -> DataFrame:
     return model.freqItemsets.select(F.array_sort("items").alias("items"),
                                      F.col("freq").cast("long").alias("freq"))
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Item sets contained in at least ceil(min_support x baskets) baskets."""
-    b = baskets(lines).cache()
+    b = baskets(lines)
     n = b.count()
     min_count = max(1, math.ceil(min_support * n - 1e-9))
-    out = _fp_growth(b, min_count, n)
-    return out
+    return _itemsets(_fp_model(b, min_count, n))
 
 
 def association_rules(lines: DataFrame, min_support: float = 0.01,
                       min_confidence: float = 0.3) -> DataFrame:
-    """Rules X -> y with X plus y frequent and confidence at least the bound."""
-    b = baskets(lines).cache()
+    """Rules X -> y with X plus y frequent and confidence at least the bound,
+    from one FP-growth pass (Spark ML derives the rules from its item sets)."""
+    b = baskets(lines)
     n = b.count()
     min_count = max(1, math.ceil(min_support * n - 1e-9))
-    sets = _fp_growth(b, min_count, n).cache()
-    # Each frequent set of size >= 2 yields one candidate rule per member.
-    full = (sets.where(F.size("items") >= 2)
-            .select("items", F.col("freq").alias("_freq_full"),
-                    F.explode("items").alias("consequent")))
-    full = full.withColumn("antecedent",
-                           F.array_sort(F.array_remove(F.col("items"), F.col("consequent"))))
-    ante = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("_freq_ante"))
-    single = (sets.where(F.size("items") == 1)
-              .select(F.col("items")[0].alias("consequent"), F.col("freq").alias("_freq_y")))
-    rules = full.join(ante, "antecedent").join(single, "consequent")
-    confidence = F.col("_freq_full") / F.col("_freq_ante")
-    return (rules.withColumn("confidence", confidence)
-            .where(F.col("confidence") >= min_confidence)
-            .select("antecedent", "consequent", "confidence",
-                    (F.col("_freq_full") / F.lit(n)).alias("support"),
-                    (F.col("confidence") / (F.col("_freq_y") / F.lit(n))).alias("lift")))
+    rules = _fp_model(b, min_count, n, min_confidence).associationRules
+    return rules.select(F.array_sort("antecedent").alias("antecedent"),
+                        F.col("consequent")[0].alias("consequent"),
+                        "confidence", "support", "lift")
 
 
 def item_pair_affinity(lines: DataFrame, min_pair_count: int = 20) -> DataFrame:
     """Support, confidence both ways and lift of item pairs bought together in
-    at least ``min_pair_count`` baskets."""
-    b = baskets(lines).cache()
+    at least ``min_pair_count`` baskets.
+
+    Pair counts come from FP-growth; single-item counts from one grouped count
+    of basket items."""
+    b = baskets(lines)
     n = b.count()
-    sets = _fp_growth(b, min_pair_count, n).cache()
-    pairs = (sets.where(F.size("items") == 2)
+    pairs = (_itemsets(_fp_model(b, min_pair_count, n)).where(F.size("items") == 2)
              .select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"),
                      F.col("freq").alias("pair_count")))
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0].alias("_item"),
-                                                      F.col("freq").alias("_n"))
+    singles = b.select(F.explode("items").alias("_item")).groupBy("_item").agg(
+        F.count(F.lit(1)).alias("_n"))
     a = singles.select(F.col("_item").alias("item_a"), F.col("_n").alias("n_a"))
     bb = singles.select(F.col("_item").alias("item_b"), F.col("_n").alias("n_b"))
     joined = pairs.join(a, "item_a").join(bb, "item_b")

@@ -83,5 +83,6 @@ def cluster_stores(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     # One row per store: small, and k-means passes over it many times.
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(features).persist()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
+    vec.unpersist()
     return model.transform(vec).select("Country", "StoreID", F.col("cluster").cast("int"),
                                        F.col("orders").cast("long"))

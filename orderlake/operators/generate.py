@@ -85,7 +85,7 @@ def generate_orders(spark: SparkSession, menu: DataFrame, orders_per_country: in
     # One shuffle by order: each line learns its order's total; the first
     # line of each order then stands for the order.
     totals = priced.withColumn(
-        "TotalAmount", F.sum("TotalPrice").over(Window.partitionBy("Country", "_n"))).persist()
+        "TotalAmount", F.sum("TotalPrice").over(Window.partitionBy("Country", "_n")))
     order_rows = totals.where(F.col("_line") == 1).select(
         "OrderID", "OrderDate", "StoreID", "GlobalID", "Country", "PaymentMethod", "TotalAmount")
     line_rows = totals.select("OrderItemID", "OrderID", "ItemID", "ItemName", "Quantity",

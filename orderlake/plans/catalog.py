@@ -63,14 +63,18 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     silver rows; both are written, the quarantine table is returned."""
     inp = Inputs(spark, data_dir)
     lake = Lakehouse.fresh(spark, "quarantine")
-    parts = []
+    parts, cached = [], []
     for topic in ("orders", "orderitems"):
         classified = classify_payloads(distinct_records(inp.records([topic], spread=True)), topic).persist()
+        cached.append(classified)
         usable = classified.where(F.col("reason").isNull()).select(F.col("raw").alias("value"))
         lake.overwrite(f"silver_{topic}_usable", parse_payloads(usable, TOPIC_SCHEMAS[topic]))
         parts.append(classified.where(F.col("reason").isNotNull())
                      .select("topic", "partition", "offset", "reason", "raw"))
-    return lake.overwrite("payload_quarantine", parts[0].unionByName(parts[1]))
+    quarantine = lake.overwrite("payload_quarantine", parts[0].unionByName(parts[1]))
+    for df in cached:
+        df.unpersist()
+    return quarantine
 
 
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
