@@ -99,11 +99,13 @@ QUARANTINE_REASONS = ("missing", "not_object", "bad_type", "no_id")
 
 
 def classify_payloads(records: DataFrame, topic: str) -> DataFrame:
-    """Add ``reason`` (NULL when usable) and ``raw`` to topic-log records.
+    """Add ``reason`` (NULL when usable), ``raw`` and ``parsed`` (the typed
+    fields as a struct) to topic-log records.
 
     missing: NULL or empty value; not_object: the unwrapped text is not one
     JSON object; bad_type: a declared field holds a value its type cannot;
-    no_id: the record's id field is absent or NULL.
+    no_id: the record's id field is absent or NULL.  Each payload is parsed
+    once; the object check runs only for records that did not parse cleanly.
     """
     schema = TOPIC_SCHEMAS[topic]
     id_field = TOPIC_ID_FIELDS[topic]
@@ -111,11 +113,15 @@ def classify_payloads(records: DataFrame, topic: str) -> DataFrame:
     df = records.withColumn("raw", text).withColumn("_u", unwrap_json(F.col("raw")))
     # A generator keeps later filters on the parse result from re-parsing.
     df = df.select("*", F.explode(F.array(parse_json_object(F.col("_u"), schema, _CORRUPT))).alias("_p"))
+    clean = F.col("_p")[_CORRUPT].isNull()
     reason = (F.when(F.col("raw").isNull() | (F.col("raw") == ""), F.lit("missing"))
-              .when(F.col("_u").isNull() | ~is_json_object(F.col("_u")), F.lit("not_object"))
-              .when(F.col("_p")[_CORRUPT].isNotNull(), F.lit("bad_type"))
-              .when(F.col("_p")[id_field].isNull(), F.lit("no_id")))
-    return df.withColumn("reason", reason).drop("_u", "_p")
+              .when(F.col("_u").isNull() | F.col("_p").isNull(), F.lit("not_object"))
+              .when(clean & F.col("_p")[id_field].isNull(), F.lit("no_id"))
+              .when(clean, F.lit(None).cast("string"))
+              .when(~is_json_object(F.col("_u")), F.lit("not_object"))
+              .otherwise(F.lit("bad_type")))
+    parsed = F.struct(*[F.col("_p")[f.name].alias(f.name) for f in schema.fields])
+    return df.withColumn("reason", reason).withColumn("parsed", parsed).drop("_u", "_p")
 
 
 __all__ = [

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import forecasting, generate, sales, stores
-from orderlake.operators.silver import classify_payloads, parse_payloads
+from orderlake.operators.silver import classify_payloads
 from orderlake.plans.inputs import Inputs
-from orderlake.schemas import TOPIC_SCHEMAS
 from orderlake.sinks.topics import publish_records
 from orderlake.sinks.warehouse import Warehouse, publish
 from orderlake.sources.database import TableSource, read_table_parallel
@@ -67,8 +66,8 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     for topic in ("orders", "orderitems"):
         classified = classify_payloads(distinct_records(inp.records([topic], spread=True)), topic).persist()
         cached.append(classified)
-        usable = classified.where(F.col("reason").isNull()).select(F.col("raw").alias("value"))
-        lake.overwrite(f"silver_{topic}_usable", parse_payloads(usable, TOPIC_SCHEMAS[topic]))
+        usable = classified.where(F.col("reason").isNull()).select("parsed.*")
+        lake.overwrite(f"silver_{topic}_usable", usable)
         parts.append(classified.where(F.col("reason").isNotNull())
                      .select("topic", "partition", "offset", "reason", "raw"))
     quarantine = lake.overwrite("payload_quarantine", parts[0].unionByName(parts[1]))

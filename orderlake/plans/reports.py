@@ -227,10 +227,10 @@ def payload_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for topic in ("orders", "orderitems"):
         recs = distinct_records(inp.records([topic], spread=True))
-        parts.append(classify_payloads(recs, topic))
+        parts.append(classify_payloads(recs, topic)
+                     .select("topic", "partition", "offset", "reason", "raw"))
     both = parts[0].unionByName(parts[1])
-    return (both.where(F.col("reason").isNotNull())
-            .select("topic", "partition", "offset", "reason", "raw"))
+    return both.where(F.col("reason").isNotNull())
 
 
 # --- topic log ------------------------------------------------------------------

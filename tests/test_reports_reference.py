@@ -327,3 +327,41 @@ def test_unknown_items_and_price_audit(spark, odd_dir, ref):
             prices[(row[2], row[5])] += 1
     audit = rows_by(reports.price_change_audit(spark, odd_dir), ["ItemID", "UnitPrice"])
     assert {k: v["records"] for k, v in audit.items()} == dict(prices)
+
+
+def _reason(value, fields, id_index):
+    text = text_of(value)
+    if not text:
+        return "missing"
+    inner = unwrap(text)
+    if inner is None:
+        return "not_object"
+    from tests.pyref import _loads, Num
+
+    try:
+        obj = _loads(inner)
+    except ValueError:
+        return "not_object"
+    if not isinstance(obj, dict):
+        return "not_object"
+    for name, kind in fields:
+        v = obj.get(name)
+        if v is None:
+            continue
+        if kind == "i" and not (isinstance(v, Num) and parse('{"x": %s}' % v, [("x", "i")])[0] is not None):
+            return "bad_type"
+        if kind == "d" and not isinstance(v, Num):
+            return "bad_type"
+    return "no_id" if parse(inner, fields)[id_index] is None else None
+
+
+def test_quarantine_reasons_match_rules(spark, odd_dir, ref):
+    expected = {}
+    for r in records(ref["path"], {"orders", "orderitems"}):
+        fields = ORDER_FIELDS if r["topic"] == "orders" else ITEM_FIELDS
+        reason = _reason(r["value"], fields, 0)
+        if reason is not None:
+            expected[(r["topic"], r["partition"], r["offset"])] = (reason, text_of(r["value"]))
+    got = {(r.topic, r.partition, r.offset): (r.reason, r.raw)
+           for r in reports.payload_quarantine_rows(spark, odd_dir).collect()}
+    assert got == expected
