@@ -8,12 +8,14 @@ table as read back.  In production the same ``start_bronze`` /
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.sales import country_revenue
 from orderlake.operators.silver import LEGACY, distinct_orders
 from orderlake.sinks.warehouse import Warehouse, publish
-from orderlake.sources.topics import TopicLog
+from orderlake.sources.topics import TopicLog, read_topics
 from orderlake.streaming.ingest import IngestSettings, bronze_rows, run_ingest
 from orderlake.streaming.lakehouse import Lakehouse
 
@@ -22,9 +24,18 @@ SETTINGS = IngestSettings()
 
 def ingest(spark: SparkSession, data_dir: str, settings: IngestSettings = SETTINGS,
            silver: bool = True, label: str = "ingest") -> Lakehouse:
-    """Run bronze (and silver) over the folder's whole topic log."""
+    """Run bronze (and silver) over the folder's whole topic log.
+
+    A log stored as a few large files has fewer input splits than the cluster
+    has cores; bronze batches are then spread over one file per core so the
+    silver parse runs on every core.
+    """
+    log = TopicLog.in_folder(data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    if settings.bronze_files is None and read_topics(spark, log).rdd.getNumPartitions() < cores:
+        settings = replace(settings, bronze_files=cores)
     lake = Lakehouse.fresh(spark, label)
-    run_ingest(spark, lake, TopicLog.in_folder(data_dir), settings, silver=silver)
+    run_ingest(spark, lake, log, settings, silver=silver)
     return lake
 
 

@@ -49,6 +49,9 @@ class IngestSettings:
     unwrap_mode: str = LOSSLESS
     keep_position: bool = False
     start: str = "earliest"
+    # Spread each bronze micro-batch over this many files (round-robin), so
+    # silver parses in parallel when the source has few partitions.
+    bronze_files: int | None = None
     schemas: dict[str, StructType] = field(default_factory=lambda: dict(TOPIC_SCHEMAS))
 
 
@@ -115,6 +118,8 @@ def start_bronze(spark: SparkSession, lake: Lakehouse, log: TopicLog,
             after = start_position(spark, lake, log, settings, checkpoint)
             source = source.where(F.col("timestamp") > F.to_timestamp(F.lit(after)))
         env = bronze_envelope(source.where(F.col("topic") == topic), settings.keep_position)
+        if settings.bronze_files:
+            env = env.repartition(settings.bronze_files)
         lake.create(table, schema)
         lake.ensure_columns(table, schema)
         lake.pair(table, checkpoint)
