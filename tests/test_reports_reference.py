@@ -365,3 +365,23 @@ def test_quarantine_reasons_match_rules(spark, odd_dir, ref):
     got = {(r.topic, r.partition, r.offset): (r.reason, r.raw)
            for r in reports.payload_quarantine_rows(spark, odd_dir).collect()}
     assert got == expected
+
+
+def test_archive_backfill_rows(spark, odd_dir):
+    from orderlake.schemas import ORDER_SCHEMA
+    from orderlake.streaming.archive import backfill_rows
+
+    lines = pq.read_table(f"{odd_dir}/archive_lines.parquet").to_pylist()
+    texts = {r["value"] for r in lines if r["topic"] == "orders"}
+    expected = Counter()
+    for t in texts:
+        row = parse(unwrap(t), ORDER_FIELDS)
+        if all(v is None for v in row) and t.startswith("{'"):
+            # Single quotes in place of double quotes read as double quotes.
+            row = parse(t.replace("'", '"'), ORDER_FIELDS)
+        if any(v is not None for v in row):
+            expected[row] += 1
+    archive = spark.read.parquet(f"{odd_dir}/archive_lines.parquet")
+    got = Counter(tuple(r) for r in backfill_rows(archive, "orders", ORDER_SCHEMA).collect())
+    assert got == expected
+    assert sum(1 for t in texts if t.startswith("{'")) > 0
