@@ -97,3 +97,22 @@ def test_daily_gold_table_rerun_replaces_only_its_days(spark, small_dir):
     assert Counter({k: v for k, v in after.items() if not lo <= k[2] <= hi}) == outside
     inside = Counter({k: v for k, v in after.items() if lo <= k[2] <= hi})
     assert inside and all(k[1] != "17" for k in inside)
+
+
+def test_append_new_keys_twice_appends_once(spark):
+    from orderlake.sinks.warehouse import Warehouse, append_new_keys, publish
+
+    lake = Lakehouse.fresh(spark, "t_wh")
+    wh = Warehouse("parquet", {"path": lake.staging("warehouse")})
+    start = spark.createDataFrame([("a", 1), ("b", 2)], "OrderID string, n int")
+    publish(start, wh, "orders")
+    source = spark.createDataFrame([("b", 9), ("c", 3), ("c", 4), ("d", 5)], "OrderID string, n int")
+    append_new_keys(spark, source, wh, "orders", "OrderID")
+    first = _rows(wh.read(spark, "orders"))
+    append_new_keys(spark, source, wh, "orders", "OrderID")
+    assert _rows(wh.read(spark, "orders")) == first
+    assert first == Counter({("a", 1): 1, ("b", 2): 1, ("c", 3): 1, ("c", 4): 1, ("d", 5): 1})
+    # Publishing twice leaves one copy.
+    publish(source, wh, "snapshot")
+    publish(source, wh, "snapshot")
+    assert _rows(wh.read(spark, "snapshot")) == _rows(source)

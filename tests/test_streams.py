@@ -211,3 +211,33 @@ def test_join_stream_matches_brute_force(spark, odd_dir):
     got = streams.order_line_join_stream(spark, odd_dir).select(
         "OrderID", "OrderItemID", F.unix_micros("order_ts"), F.unix_micros("line_ts"))
     assert _counter(got) == expected
+
+
+def test_live_reports_merge_across_restarts(spark, small_dir):
+    """Two arrivals, each drained by a restarted report stream: late orders of
+    the second part merge into windows and sessions written by the first."""
+    from orderlake.streaming import order_streams as live
+
+    log_rows = spark.read.parquet(f"{small_dir}/topic_messages.parquet")
+    cut = F.to_timestamp(F.lit("2026-11-15 00:00:00+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+    landing = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    log = TopicLog(path=landing, options={"recursiveFileLookup": "true"})
+    lake = Lakehouse.fresh(spark, "t_live")
+    settings = IngestSettings(tables=("orders",))
+    for step, part in enumerate((log_rows.where(F.col("timestamp") < cut),
+                                 log_rows.where(F.col("timestamp") >= cut))):
+        _land(spark, part, landing, f"part{step}")
+        again = Lakehouse(spark, lake.root, lake.database)
+        run_ingest(spark, again, log, settings)
+        silver = spark.readStream.table(f"{lake.database}.silver_orders")
+        for q in (live.start_windowed_counts(silver, again, "w15", 900, available_now=True),
+                  live.start_store_sessions(silver, again, "sessions", 1800, available_now=True)):
+            q.awaitTermination()
+    got = live.windowed_counts_table(lake, "w15").read().select("Country", "window_start", "orders", "revenue")
+    timed = sales.with_order_day(Inputs(spark, small_dir).orders())
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("order_time") / 900) * 900)
+    expected = (timed.groupBy("Country", start.alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("orders"), F.sum("TotalAmount").alias("revenue")))
+    assert _counter(got) == _counter(expected)
+    sessions = live.store_sessions_table(lake, "sessions").read()
+    assert sessions.agg(F.sum("orders")).first()[0] == timed.count()
