@@ -86,3 +86,25 @@ def cluster_stores(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     vec.unpersist()
     return model.transform(vec).select("Country", "StoreID", F.col("cluster").cast("int"),
                                        F.col("orders").cast("long"))
+
+
+def store_weekday_profile(orders: DataFrame) -> DataFrame:
+    """Average orders per store and ISO weekday over the whole history.
+
+    Each weekday is averaged over every date of that weekday between the
+    first and the last day with orders, so days without orders count as zero.
+    Weekdays on which a store never had an order are left out (their average
+    is zero).  The calendar (seven rows) is built from the two end dates and
+    joined to the per-store sums on the weekday.
+    """
+    daily = (with_order_day(orders).groupBy("Country", "StoreID", "day")
+             .agg(F.count(F.lit(1)).alias("_orders")))
+    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = (bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+                .groupBy(iso_weekday(F.col("day")).alias("weekday"))
+                .agg(F.count(F.lit(1)).alias("_days")))
+    sums = (daily.groupBy("Country", "StoreID", iso_weekday(F.col("day")).alias("weekday"))
+            .agg(F.sum("_orders").alias("_orders")))
+    joined = sums.join(F.broadcast(calendar), "weekday")
+    return joined.select("Country", "StoreID", "weekday",
+                         (F.col("_orders") / F.col("_days")).alias("avg_orders"))

@@ -81,6 +81,11 @@ def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_daily_orders(Inputs(spark, data_dir).orders(), 14, 8)
 
 
+def store_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average orders per store and weekday, days without orders as zero."""
+    return forecasting.store_weekday_profile(Inputs(spark, data_dir).orders())
+
+
 def store_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores grouped by item mix and order timing (k-means, k = 4)."""
     inp = Inputs(spark, data_dir)

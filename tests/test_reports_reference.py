@@ -385,3 +385,20 @@ def test_archive_backfill_rows(spark, odd_dir):
     got = Counter(tuple(r) for r in backfill_rows(archive, "orders", ORDER_SCHEMA).collect())
     assert got == expected
     assert sum(1 for t in texts if t.startswith("{'")) > 0
+
+
+def test_store_weekday_profile(spark, odd_dir, ref):
+    from orderlake.plans import catalog
+
+    days = Counter()
+    for o, t in _order_days(ref):
+        days[(o[4], o[2], t.date())] += 1
+    lo, hi = min(k[2] for k in days), max(k[2] for k in days)
+    n_days = Counter((lo + timedelta(days=i)).isoweekday() for i in range((hi - lo).days + 1))
+    sums = Counter()
+    for (c, s, d), n in days.items():
+        sums[(c, s, d.isoweekday())] += n
+    got = rows_by(catalog.store_weekday_profile(spark, odd_dir), ["Country", "StoreID", "weekday"])
+    assert set(got) == set(sums)
+    for k, n in sums.items():
+        assert close(got[k]["avg_orders"], n / n_days[k[2]])
