@@ -13,7 +13,7 @@ where the last committed batch ended - nothing lost, nothing written twice.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -184,10 +184,23 @@ def stop(queries: list[StreamingQuery]) -> None:
 def run_ingest(spark: SparkSession, lake: Lakehouse, log: TopicLog,
                settings: IngestSettings = IngestSettings(), *,
                silver: bool = True) -> None:
-    """Drain the log into bronze, then bronze into silver (backfill mode)."""
-    await_all(start_bronze(spark, lake, log, settings, available_now=True))
-    if silver:
-        await_all(start_silver(spark, lake, settings, available_now=True))
+    """Drain the log into bronze and bronze into silver (backfill mode).
+
+    Bronze runs until the log is exhausted; silver runs at the same time on
+    a continuous trigger, consuming bronze batches as they commit, and is
+    drained and stopped once bronze has finished.
+    """
+    bronze_queries = start_bronze(spark, lake, log, settings, available_now=True)
+    if not silver:
+        await_all(bronze_queries)
+        return
+    silver_queries = start_silver(spark, lake, replace(settings, silver_trigger=None))
+    try:
+        await_all(bronze_queries)
+        drain(silver_queries)
+    finally:
+        stop(silver_queries)
+    _raise_failures(silver_queries)
 
 
 def bronze_rows(lake: Lakehouse, settings: IngestSettings = IngestSettings()) -> DataFrame:
