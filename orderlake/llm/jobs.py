@@ -25,7 +25,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tokenizer_file() -> str:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ own, so sequences never depend on other partitions.
 
 from __future__ import annotations
 
+import base64
 import re
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -30,31 +32,33 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Chunks that byte-level BPE never merges across.
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: How the vocabulary's tokenizer splits a text before merging.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded chunks that a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 _encoders: dict[str, ChunkEncoder] = {}
 
 
 class ChunkEncoder(dict):
     """Chunk -> bytes of its token ids, remembering recent chunks."""
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks: str):
+        import tiktoken
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        with open(ranks, "rb") as lines:
+            ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
 
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text as unsigned little-endian 32-bit integers."""
-        chunks = CHUNKS.findall(text)
-        new = [c for c in set(chunks) if c not in self]
-        if len(self) + len(new) > REMEMBERED:
+    def __missing__(self, chunk: str) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-            new = list(set(chunks))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[chunk] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, chunks))
+        self[chunk] = ids = array("I", self.encoding.encode_ordinary(chunk)).tobytes()
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Token ids of a text as unsigned 32-bit integers."""
+        return b"".join(map(self.__getitem__, CHUNKS.findall(text)))
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0,
@@ -140,8 +144,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = 1024, end_i
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece: its document, place there, checksum, sequence and offset.
 
-    ``tokenizer`` is the file of a byte-level BPE tokenizer, at the same path on
-    every executor.  Each document's ids end with ``end_id``, so a null or
+    ``tokenizer`` is a file of byte-level BPE ranks (a token in base64 and its id
+    on each line), at the same path on every executor.  Each document's ids end with ``end_id``, so a null or
     empty text is one token.  ``ids_crc32`` is the checksum of the piece's ids
     as little-endian 32-bit integers.  Every token lies in exactly one piece,
     and the pieces of a sequence follow each other from offset 0 without gaps.
