@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import store
+
 #: Kind -> (what it proves, pattern, group whose length counts, least length).
 #: The first three count by themselves.
 KINDS = {
@@ -55,20 +57,22 @@ def secret_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``kind`` is the place of its name in KINDS; positions are characters, the
     end exclusive.  Strong parts are always reported.  A weak identifier needs a
     secret that begins within ``scope`` characters, a weak secret needs an
-    identifier, and an endpoint needs both.  Null and empty texts have no parts;
+    identifier, and an endpoint needs both; weak parts that overlap a strong one
+    are left out.  Null and empty texts have no parts;
     rows with a null id are left out, and rows with the same doc_id count as one
     document.
     """
-    from orderlake.llm.tables import store
-
     proves = F.element_at(F.array(*[F.lit(k[0]) for k in KINDS.values()]), F.col("kind") + 1)
     parts = store(_parts(documents, id_col, text_col).withColumn("proves", proves), "parts")
     strong = F.col("kind") < len(STRONG)
     weak = parts.where(~strong).withColumn("cell", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.floor(F.col("start") / scope) + d)))
-    other = parts.where("proves <> 'endpoint'").select("doc_id", F.floor(F.col("start") / scope).alias("cell"), F.col("proves").alias("with"), F.col("start").alias("at"), F.col("stop").alias("until"))
-    near = weak.join(other, ["doc_id", "cell"]).where((F.abs(F.col("start") - F.col("at")) <= scope) & (F.col("with") != F.col("proves")))
-    linked = near.groupBy("doc_id", "kind", "start", "stop", "proves").agg(F.count_distinct("with").alias("n")).where(
-        F.col("n") >= F.when(F.col("proves") == "endpoint", 2).otherwise(1))
+    other = parts.where("proves <> 'endpoint'").select("doc_id", F.floor(F.col("start") / scope).alias("cell"), strong.alias("strong"),
+                                                       F.col("proves").alias("with"), F.col("start").alias("at"), F.col("stop").alias("until"))
+    near = (F.abs(F.col("start") - F.col("at")) <= scope) & (F.col("with") != F.col("proves"))
+    inside = F.col("strong") & (F.col("at") < F.col("stop")) & (F.col("until") > F.col("start"))
+    linked = weak.join(other, ["doc_id", "cell"]).groupBy("doc_id", "kind", "start", "stop", "proves").agg(
+        F.count_distinct(F.when(near, F.col("with"))).alias("n"), F.max(inside).alias("inside")).where(
+        ~F.col("inside") & (F.col("n") >= F.when(F.col("proves") == "endpoint", 2).otherwise(1)))
     return parts.where(strong).select("doc_id", "kind", "start", "stop").union(linked.select("doc_id", "kind", "start", "stop"))
 
 
