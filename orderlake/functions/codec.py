@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+#: White space that JSON allows around a value.
+JSON_SPACE = " \t\n\r"
 
 # Pattern of the legacy unwrap: one quote at the start, one at the end, and
 # every backslash anywhere.
@@ -22,6 +25,16 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _only_value(text: Column, kind: ArrayType, options: dict[str, str]) -> Column:
+    """The one JSON value that a text holds; NULL for several or none.
+
+    A JSON parser stops after the first value, so trailing text would pass.
+    As the content of an array it does not.
+    """
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), kind, options)
+    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0)), F.lit(0))
+
+
 def unwrap_json(text: Column) -> Column:
     """Remove one JSON string layer without loss.
 
@@ -29,10 +42,9 @@ def unwrap_json(text: Column) -> Column:
     replaced by the string it encodes, or NULL when it is not one.  Any other
     text (a plain JSON object, junk) passes through unchanged.
     """
-    quoted = text.startswith('"')
-    closed = F.regexp_replace(text, r"\s+$", "").endswith('"')
-    inner = F.try_variant_get(F.try_parse_json(text), "$", "string")
-    return F.when(quoted, F.when(closed, inner)).otherwise(text)
+    closed = F.btrim(text, F.lit(JSON_SPACE)).endswith('"')
+    inner = _only_value(text, ArrayType(StringType()), {})
+    return F.when(text.startswith('"'), F.when(closed, inner)).otherwise(text)
 
 
 def strip_quotes_legacy(text: Column) -> Column:
@@ -46,19 +58,23 @@ def strip_quotes_legacy(text: Column) -> Column:
 
 
 def parse_json_object(text: Column, schema: StructType,
-                      corrupt_column: str | None = None) -> Column:
+                      corrupt_column: str | None = None, single_quotes: bool = False) -> Column:
     """Parse text as one JSON object with a fixed schema.
 
     Field names match exactly; unknown fields are ignored and missing ones are
     NULL.  A field whose value its type cannot hold is NULL while the other
     fields are kept.  With ``corrupt_column`` the struct gains a text field that
-    is set whenever the record did not parse cleanly.
+    is set whenever the record did not parse cleanly.  Text after the object
+    makes the whole row NULL; ``single_quotes`` accepts them around names and
+    values.
     """
+    options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
+    closed = F.btrim(text, F.lit(JSON_SPACE)).endswith("}")
     if corrupt_column is None:
-        return F.from_json(text, schema)
+        return F.when(closed, _only_value(text, ArrayType(schema), options))
     with_corrupt = StructType(schema.fields + [StructField(corrupt_column, StringType())])
-    return F.from_json(text, with_corrupt,
-                       {"columnNameOfCorruptRecord": corrupt_column})
+    one = _only_value(text, ArrayType(StringType()), options).isNotNull()
+    return F.when(closed & one, F.from_json(text, with_corrupt, options | {"columnNameOfCorruptRecord": corrupt_column}))
 
 
 def is_json_object(text: Column) -> Column:

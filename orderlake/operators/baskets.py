@@ -66,13 +66,14 @@ def item_pair_affinity(lines: DataFrame, min_pair_count: int = 20) -> DataFrame:
     """Support, confidence both ways and lift of item pairs bought together in
     at least ``min_pair_count`` baskets.
 
-    Pair counts come from FP-growth; single-item counts from one grouped count
-    of basket items."""
+    Each basket lists its pairs, counted before any shuffle; a basket holds at
+    most the catalog's items, so their number is bounded."""
     b = baskets(lines)
     n = b.count()
-    pairs = (_itemsets(_fp_model(b, min_pair_count, n)).where(F.size("items") == 2)
-             .select(F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"),
-                     F.col("freq").alias("pair_count")))
+    within = F.flatten(F.transform("items", lambda x, i: F.transform(
+        F.slice("items", i + 2, F.size("items")), lambda y: F.struct(x.alias("item_a"), y.alias("item_b")))))
+    pairs = (b.select(F.inline(within)).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
+             .where(F.col("pair_count") >= min_pair_count))
     singles = b.select(F.explode("items").alias("_item")).groupBy("_item").agg(
         F.count(F.lit(1)).alias("_n"))
     a = singles.select(F.col("_item").alias("item_a"), F.col("_n").alias("n_a"))

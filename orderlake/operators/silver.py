@@ -44,7 +44,8 @@ def unwrapped(text_col: str = "value", mode: str = LOSSLESS):
 
 
 def parse_payloads(df: DataFrame, schema: StructType, *, text_col: str = "value",
-                   mode: str = LOSSLESS, keep: list[str] | None = None) -> DataFrame:
+                   mode: str = LOSSLESS, keep: list[str] | None = None,
+                   single_quotes: bool = False) -> DataFrame:
     """Unwrap and parse a text column into the schema's columns (flattened).
 
     ``keep`` names input columns carried next to the parsed fields.  The
@@ -53,7 +54,7 @@ def parse_payloads(df: DataFrame, schema: StructType, *, text_col: str = "value"
     parsed fields then stay above it instead of being pushed below with a
     second copy of the parse.
     """
-    parsed = parse_json_object(unwrapped(text_col, mode), schema)
+    parsed = parse_json_object(unwrapped(text_col, mode), schema, single_quotes=single_quotes)
     return df.select(*(keep or []), F.inline(F.array(parsed)))
 
 

@@ -13,11 +13,19 @@ it appends nothing.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.session import new_run_dir
+
+
+#: How databases say that a table does not exist.  Any other error is one.
+NOT_FOUND = re.compile(r"42P01|42S02|ORA-00942|table or view not found|no such table"
+                       r"|(table|relation|object)\b.{0,200}\bdoes not exist", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -61,8 +69,10 @@ class Warehouse:
         try:
             self.read(spark, table, credentials).schema
             return True
-        except Exception:
-            return False
+        except Exception as error:
+            if NOT_FOUND.search(str(error)):
+                return False
+            raise
 
 
 def publish(df: DataFrame, warehouse: Warehouse, table: str,
@@ -79,11 +89,12 @@ def append_new_keys(spark: SparkSession, df: DataFrame, warehouse: Warehouse, ta
     ``df`` sharing a new key are all appended.
     """
     if not warehouse.exists(spark, table, credentials):
-        publish(df, warehouse, table, credentials, mode="overwrite")
+        publish(df, warehouse, table, credentials, mode="errorifexists")
         return
     held = warehouse.read(spark, table, credentials).select(key).where(F.col(key).isNotNull()).distinct()
     new_rows = df.join(held, key, "left_anti").select(*df.columns)
     # Materialize before writing: the target is both read (for its keys) and
     # appended to.
-    new_rows = new_rows.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else new_rows
-    publish(new_rows, warehouse, table, credentials, mode="append")
+    staged = new_run_dir(spark, "warehouse-append")
+    new_rows.write.parquet(staged)
+    publish(spark.read.schema(df.schema).parquet(staged), warehouse, table, credentials, mode="append")

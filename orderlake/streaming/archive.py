@@ -76,7 +76,7 @@ def backfill_rows(archive: DataFrame, topic: str, schema: StructType) -> DataFra
     (truncated lines) are dropped.
     """
     texts = archive.where(F.col("topic") == topic).select("value").distinct()
-    typed = parse_payloads(texts, schema)
+    typed = parse_payloads(texts, schema, single_quotes=True)
     any_field = F.lit(False)
     for name in schema.fieldNames():
         any_field = any_field | F.col(name).isNotNull()

@@ -2,16 +2,15 @@
 
 Shape shared by every report here:
 
-* retries are dropped with streaming deduplication whose state is bounded
-  by a retention period of arrival time (``dropDuplicatesWithinWatermark``),
-  so copies published seconds apart count once;
+* retries are dropped with streaming deduplication over all orders seen, so a
+  copy counts once however late it comes;
 * each micro-batch is reduced to one row per result key with mergeable
   measures (counts, sums, HLL sketches, session intervals);
 * the reduced rows are merged into a keyed table (``KeyedTable``).
 
 No window state is kept in the streaming engine, so an order counts however
-late its record arrives - it merges into its window's existing row - while
-the engine's state stays bounded by the retention period.
+late its record arrives - it merges into its window's existing row.  The state
+is one row per distinct order; use the RocksDB state store on a cluster.
 """
 
 from __future__ import annotations
@@ -42,21 +41,19 @@ from orderlake.sinks.upsert import (
 from orderlake.streaming.lakehouse import Lakehouse
 from orderlake.streaming.state import state_partitions
 
-# Copies of one order arriving within this much processing time count once.
-DEFAULT_RETENTION = "1 day"
 # Precision of the HLL sketches: 2^12 registers, about 1.6% standard error.
 HLL_LG_K = 12
 
 
-def timed_orders(silver_stream: DataFrame, retention: str = DEFAULT_RETENTION) -> DataFrame:
-    """Distinct orders with an OrderID and a parseable order time."""
+def timed_orders(silver_stream: DataFrame) -> DataFrame:
+    """Distinct orders with an OrderID and a parseable order time.
+
+    Every order is remembered, so a copy counts once however late it comes.
+    """
     orders = (silver_stream.where(F.col("OrderID").isNotNull())
               .withColumn("order_time", order_time(F.col("OrderDate")))
               .where(F.col("order_time").isNotNull()))
-    return (orders.withColumn("_arrival", F.current_timestamp())
-            .withWatermark("_arrival", retention)
-            .dropDuplicatesWithinWatermark(ORDER_COLUMNS)
-            .drop("_arrival"))
+    return orders.dropDuplicates(ORDER_COLUMNS)
 
 
 def _schema(*fields: tuple[str, object]) -> StructType:

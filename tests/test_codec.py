@@ -128,3 +128,13 @@ def test_catalog_csv_with_byte_order_mark(spark, tmp_path):
     assert [tuple(r) for r in menu.collect()] == [(1, "Burger", 50), (2, "Café Latte ", 32), (10, "Fries", 45)]
     row = catalog_max_id(menu).collect()[0]
     assert (row.max_id, row.items, row.dense) == (10, 3, False)
+
+
+def test_only_whole_objects_parse(spark):
+    texts = ['{"OrderID":"a"} tail', '{"OrderID":"a"}{"OrderID":"b"}', '{"OrderID":"a"},{"OrderID":"b"}', "{'OrderID':'a'}",
+             '"{\\"OrderID\\":\\"a\\"}" tail', '{"OrderID":"a","TotalAmount":"NaN"}', ' {"OrderID":"a"} ']
+    rows = parse_payloads(spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1), ORDER_SCHEMA).collect()
+    assert [r.OrderID for r in rows] == [None, None, None, None, None, "a", "a"]
+    assert rows[5].TotalAmount is None
+    quoted = spark.createDataFrame([(texts[3],)], "value string")
+    assert parse_payloads(quoted, ORDER_SCHEMA, single_quotes=True).first().OrderID == "a"
