@@ -8,6 +8,8 @@ generation with no Python on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -57,19 +59,54 @@ def strip_quotes_legacy(text: Column) -> Column:
     return F.regexp_replace(text, LEGACY_STRIP_PATTERN, "")
 
 
+#: A JSON number, and the start of a value that no text field can hold.
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=[\s,}])"
+NOT_TEXT = r"(?=true|false|\{|\[)"
+
+
+def _text_field(schema: StructType, single_quotes: bool = False) -> str:
+    """Pattern of the name of a text field.
+
+    Quotes inside a JSON string are escaped, so only a name can match.
+    """
+    names = "|".join(re.escape(f.name) for f in schema.fields if f.dataType == StringType())
+    quote = "[\"']" if single_quotes else '"'
+    return rf"(?<!\\){quote}({names}){quote}\s*:\s*"
+
+
+def holds_unfit_text(text: Column, schema: StructType) -> Column:
+    """True when a text field's value is a boolean, an object or an array."""
+    return text.rlike(_text_field(schema) + NOT_TEXT)
+
+
+def _with_text_fields(text: Column, schema: StructType, single_quotes: bool) -> Column:
+    """Prepare the text fields of an object for Spark's JSON reader.
+
+    The reader would rewrite numbers (7.50 as 7.5) and give booleans and
+    objects as text.  Numbers are quoted here, and fields that hold the others
+    get a name that no schema has.
+    """
+    if not any(f.dataType == StringType() for f in schema.fields):
+        return text
+    field = _text_field(schema, single_quotes)
+    quoted = F.regexp_replace(text, f"{field}({JSON_NUMBER})", '"$1":"$2"')
+    return F.regexp_replace(quoted, field + NOT_TEXT, '"-$1":')
+
+
 def parse_json_object(text: Column, schema: StructType,
                       corrupt_column: str | None = None, single_quotes: bool = False) -> Column:
     """Parse text as one JSON object with a fixed schema.
 
     Field names match exactly; unknown fields are ignored and missing ones are
     NULL.  A field whose value its type cannot hold is NULL while the other
-    fields are kept.  With ``corrupt_column`` the struct gains a text field that
+    fields are kept.  A text field takes a string, or a number as written.  With ``corrupt_column`` the struct gains a text field that
     is set whenever the record did not parse cleanly.  Text after the object
     makes the whole row NULL; ``single_quotes`` accepts them around names and
     values.
     """
     options = {"allowSingleQuotes": str(single_quotes).lower(), "allowNonNumericNumbers": "false"}
     closed = F.btrim(text, F.lit(JSON_SPACE)).endswith("}")
+    text = _with_text_fields(text, schema, single_quotes)
     if corrupt_column is None:
         return F.when(closed, _only_value(text, ArrayType(schema), options))
     with_corrupt = StructType(schema.fields + [StructField(corrupt_column, StringType())])

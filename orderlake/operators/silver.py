@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.functions.codec import (
+    holds_unfit_text,
     is_json_object,
     parse_json_object,
     payload_text,
@@ -114,7 +115,7 @@ def classify_payloads(records: DataFrame, topic: str) -> DataFrame:
     df = records.withColumn("raw", text).withColumn("_u", unwrap_json(F.col("raw")))
     # A generator keeps later filters on the parse result from re-parsing.
     df = df.select("*", F.explode(F.array(parse_json_object(F.col("_u"), schema, _CORRUPT))).alias("_p"))
-    clean = F.col("_p")[_CORRUPT].isNull()
+    clean = F.col("_p")[_CORRUPT].isNull() & ~holds_unfit_text(F.col("_u"), schema)
     reason = (F.when(F.col("raw").isNull() | (F.col("raw") == ""), F.lit("missing"))
               .when(F.col("_u").isNull() | F.col("_p").isNull(), F.lit("not_object"))
               .when(clean & F.col("_p")[id_field].isNull(), F.lit("no_id"))

@@ -45,11 +45,7 @@ def _field(value, kind: str):
     if value is None:
         return None
     if kind == "s":
-        if isinstance(value, bool):
-            return "true" if value else "false"
-        if isinstance(value, str):
-            return str(value)
-        return json.dumps(value, separators=(",", ":"))
+        return str(value) if isinstance(value, str) else None
     if kind == "i":
         if isinstance(value, Num) and all(ch not in value for ch in ".eE"):
             n = int(value)

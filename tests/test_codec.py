@@ -50,6 +50,9 @@ def test_parse_rules_match_reference(spark):
         '{"OrderItemID": "c", "Quantity": 5.0, "UnitPrice": 3000000000}',
         '{"orderitemid": "d", "Quantity": 1}',
         '{"OrderItemID": "e", "SpecialInstructions": "ignored", "DiscountApplied": 0.5}',
+        '{"OrderItemID": 7.50, "OrderID": 1e2, "ItemID" : -0 , "ItemName": true, "TotalPrice": 7.50}',
+        '{"OrderItemID": "h", "OrderID": {"x": 1}, "ItemID": [1, 2], "ItemName": "a \\"OrderID\\": 5.0, b"}',
+        '{"OrderItemID": 007}', '{"OrderItemID": 1.}', '{"OrderItemID": null, "OrderID": false}',
         '{}', 'null', '[]', '[{"OrderItemID": "f"}]', '{"OrderItemID": "g"', 'junk', '',
     ]
     rows = [(p.encode("utf-8"),) for p in payloads] + [(None,), (b"\xff\xfe{}",)]
@@ -70,12 +73,12 @@ def test_quarantine_reasons(spark):
     rows = [
         (0, None), (1, b""), (2, b"truncated {"), (3, b"[]"), (4, b'"not closed'),
         (5, b'{"OrderID": "x", "TotalAmount": "12"}'), (6, b'{"orderid": "x"}'), (7, b"{}"),
-        (8, b'{"OrderID": "ok", "TotalAmount": 5}'),
+        (8, b'{"OrderID": "ok", "TotalAmount": 5}'), (9, b'{"OrderID": "x", "Country": true}'),
     ]
     df = spark.createDataFrame(rows, "offset long, value binary")
     got = {r.offset: r.reason for r in classify_payloads(df, "orders").collect()}
     assert got == {0: "missing", 1: "missing", 2: "not_object", 3: "not_object",
-                   4: "not_object", 5: "bad_type", 6: "no_id", 7: "no_id", 8: None}
+                   4: "not_object", 5: "bad_type", 6: "no_id", 7: "no_id", 8: None, 9: "bad_type"}
 
 
 def test_strict_order_time_and_int_value(spark):
