@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.codec import encode_twice
 from orderlake.functions.fields import line_total, store_global_id
-from orderlake.sources.catalog import checked_broadcast
 
 # Payment methods the point of sale offers.
 PAYMENT_METHODS = ("Credit Card", "Cash", "Mobile Payment")
@@ -74,9 +73,8 @@ def generate_orders(spark: SparkSession, menu: DataFrame, orders_per_country: in
     qty = (F.lit(1) + _draw(seed, "Country", "_n", "_line", F.lit("quantity")) % MAX_QUANTITY).cast("int")
     lines = lines.select("*", _uuid(seed, "Country", "_n", "_line", F.lit("line")).alias("OrderItemID"),
                          item.alias("ItemID"), qty.alias("Quantity"))
-    catalog = checked_broadcast(menu.where(F.col("Id").isNotNull())
-                                .select(F.col("Id").alias("_id"), F.col("Item").alias("ItemName"),
-                                        F.col("Price").alias("UnitPrice")))
+    catalog = menu.where(F.col("Id").isNotNull()).select(
+        F.col("Id").alias("_id"), F.col("Item").alias("ItemName"), F.col("Price").alias("UnitPrice"))
     priced = lines.join(catalog, lines["ItemID"] == catalog["_id"], "left")
     missing = F.raise_error(F.concat(F.lit("item id not in the menu: "), F.col("ItemID").cast("string")))
     priced = priced.withColumn(

@@ -61,8 +61,18 @@ class KeyedTable:
         self.buckets = buckets
         self.full_schema = StructType(list(schema.fields) + [StructField(BUCKET, IntegerType())])
         self.path = lake.path(table)
+        self._staged: dict[int, str] = {}
         lake.storage.mkdirs(self.path)
 
+    def _drop_staging_before(self, batch_id: int) -> None:
+        """Delete this run's staging copies of earlier batches.
+
+        A batch starts only once the one before is committed, so those can no
+        longer be replayed.
+        """
+        for earlier in [b for b in self._staged if b < batch_id]:
+            self.lake.storage.delete(self._staged.pop(earlier))
+
     def _bucket(self) -> Column:
         if self.bucket_by is not None:
             return self.bucket_by.cast("int")
@@ -87,6 +97,7 @@ class KeyedTable:
         storage = self.lake.storage
         stage = f"{self.lake.staging(self.table)}/batch={batch_id}"
         done = f"{stage}/_MERGED"
+        self._drop_staging_before(batch_id)
         if storage.exists(done):
             self._replace(spark.read.schema(self.full_schema).parquet(stage))
             return
@@ -100,8 +111,10 @@ class KeyedTable:
             if storage.exists(direct) or not any(
                     storage.exists(f"{self.path}/{BUCKET}={b}") for b in touched):
                 storage.write_text(direct, ",".join(map(str, sorted(touched))))
+                self._staged[batch_id] = stage
                 self._replace(incoming)
                 return
+            self._staged[batch_id] = stage
             current = (self.read_all()
                        .where(F.col(BUCKET).isin(touched))
                        .select(*self.schema.fieldNames(), BUCKET))

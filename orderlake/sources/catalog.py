@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from orderlake.functions.fields import int_value
 from orderlake.schemas import MENU_TEXT_SCHEMA
 
-# A catalog joined by broadcast must stay below this many rows.
-MAX_BROADCAST_CATALOG_ROWS = 1_000_000
-
 
 def read_menu_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the landed CSV with its header, declared schema, no inference.
@@ -58,9 +55,3 @@ def catalog_max_id(menu: DataFrame) -> DataFrame:
         F.coalesce((F.col("_min") == 1) & (F.col("items") == F.col("max_id")),
                    F.lit(False)).alias("dense"),
     )
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_CATALOG_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast only when its row count is under the
-    bound; otherwise leave the join strategy to the optimizer."""
-    return F.broadcast(df) if df.count() <= max_rows else df

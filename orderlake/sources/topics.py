@@ -59,35 +59,36 @@ def read_topics(spark: SparkSession, log: TopicLog, *, pattern: str | None = Non
                 topics: list[str] | None = None) -> DataFrame:
     """Batch read of the log, keeping only the selected topics."""
     if log.format == "kafka":
-        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", log.path)
-        reader = _kafka_subscription(reader, pattern, topics).options(**log.options)
-        return reader.load()
+        return spark.read.format("kafka").options(**kafka_options(log, pattern, topics)).load()
     df = _file_reader(spark, log, streaming=False).parquet(log.path)
     return df.where(topic_filter(pattern, topics))
 
 
 def stream_topics(spark: SparkSession, log: TopicLog, *, pattern: str | None = None,
                   topics: list[str] | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of the log from its beginning, selected topics only."""
+                  max_files_per_trigger: int | None = None, start: str = "earliest") -> DataFrame:
+    """Streaming read of the log, selected topics only.
+
+    ``start`` is where a Kafka query without a checkpoint begins: ``earliest``
+    or ``latest``.  A file log is read from its beginning.
+    """
     if log.format == "kafka":
-        reader = (spark.readStream.format("kafka")
-                  .option("kafka.bootstrap.servers", log.path)
-                  .option("startingOffsets", "earliest"))
-        reader = _kafka_subscription(reader, pattern, topics).options(**log.options)
-        return reader.load()
+        return spark.readStream.format("kafka").options(**kafka_options(log, pattern, topics, start)).load()
     reader = _file_reader(spark, log, streaming=True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(log.path).where(topic_filter(pattern, topics))
 
 
-def _kafka_subscription(reader, pattern, topics):
+def kafka_options(log: TopicLog, pattern: str | None = None, topics: list[str] | None = None,
+                  start: str = "earliest") -> dict[str, str]:
+    """Reader options for a Kafka log; those of the log itself come last."""
+    options = {"kafka.bootstrap.servers": log.path, "startingOffsets": start}
     if topics is not None:
-        reader = reader.option("subscribe", ",".join(topics))
+        options["subscribe"] = ",".join(topics)
     elif pattern is not None:
-        reader = reader.option("subscribePattern", pattern)
-    return reader
+        options["subscribePattern"] = pattern
+    return options | log.options
 
 
 def distinct_records(records: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def start_bronze(spark: SparkSession, lake: Lakehouse, log: TopicLog,
     for topic in settings.tables:
         table = bronze_table(topic)
         checkpoint = lake.checkpoint("bronze", topic)
-        source = stream_topics(spark, log, pattern=settings.topic_pattern)
+        source = stream_topics(spark, log, pattern=settings.topic_pattern, start=settings.start)
         if settings.start == "latest" and log.format != "kafka":
             after = start_position(spark, lake, log, settings, checkpoint)
             source = source.where(F.col("timestamp") > F.to_timestamp(F.lit(after)))

@@ -35,6 +35,7 @@ from orderlake.sinks.upsert import (
     KeyedTable,
     hll_union_of,
     max_of,
+    min_of,
     sum_of,
     utc_day_number,
 )
@@ -60,10 +61,12 @@ def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t) for n, t in fields])
 
 
-def _start(stream: DataFrame, lake: Lakehouse, name: str, handler,
-           available_now: bool, trigger: str | None = None) -> StreamingQuery:
+def _start(stream: DataFrame, lake: Lakehouse, name: str, handler, available_now: bool,
+           trigger: str | None = None, table: str | None = None) -> StreamingQuery:
+    checkpoint = lake.checkpoint("reports", name)
+    lake.pair(table or name, checkpoint)
     writer = (stream.writeStream.queryName(f"{lake.database}_{name}")
-              .option("checkpointLocation", lake.checkpoint("reports", name))
+              .option("checkpointLocation", checkpoint)
               .foreachBatch(handler))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -129,32 +132,36 @@ def store_window_counts_table(lake: Lakehouse, name: str) -> KeyedTable:
                       bucket_by=utc_day_number("window_start"))
 
 
+def hot_store_alerts_table(lake: Lakehouse, name: str) -> KeyedTable:
+    return KeyedTable(lake, f"{name}_alerts", ALERT_SCHEMA, ["Country", "StoreID", "window_start"],
+                      {"orders": min_of, "alerted_at_batch": min_of}, bucket_by=utc_day_number("window_start"))
+
+
 def start_hot_store_alerts(silver_stream: DataFrame, lake: Lakehouse, name: str,
                            threshold: int = 6, size_s: int = 300,
                            available_now: bool = False) -> StreamingQuery:
-    """Per-store order counts in tumbling windows; windows crossing the
-    threshold in a batch are appended to table ``<name>_alerts``."""
+    """Per-store order counts in tumbling windows; a window that crosses the
+    threshold is added to table ``<name>_alerts``.
+
+    An alert keeps the count and batch that raised it.  Each batch offers all
+    its windows above the threshold, so one repeated after a failure between
+    the two tables adds the alerts that are missing and no others.
+    """
     counts = store_window_counts_table(lake, name)
-    alerts = f"{name}_alerts"
-    lake.create(alerts, ALERT_SCHEMA)
+    alerts = hot_store_alerts_table(lake, name)
     key = ["Country", "StoreID", "window_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("window_start", floor_seconds(F.col("order_time"), size_s))
                 .groupBy(*key).agg(F.count(F.lit(1)).alias("orders")))
         rows = rows.persist()
-        before = _counts_for(counts, rows, key).withColumnRenamed("orders", "_before")
         counts.merge_batch(rows, batch_id)
-        after = _counts_for(counts, rows, key)
-        crossed = (after.join(before, _null_safe_on(after, before, key), "left")
-                   .select(*[after[k] for k in key], after["orders"], before["_before"])
-                   .where((F.col("orders") > threshold)
-                          & F.coalesce(F.col("_before") <= threshold, F.lit(True))))
-        (crossed.select(*key, "orders", F.lit(batch_id).cast("long").alias("alerted_at_batch"))
-         .write.mode("append").insertInto(f"{lake.database}.{alerts}"))
+        now = counts.read()
+        hot = now.join(rows, _null_safe_on(now, rows, key), "left_semi").where(F.col("orders") > threshold)
+        alerts.merge_batch(hot.withColumn("alerted_at_batch", F.lit(batch_id).cast("long")), batch_id)
         rows.unpersist()
 
-    return _start(timed_orders(silver_stream), lake, name, handle, available_now)
+    return _start(timed_orders(silver_stream), lake, name, handle, available_now, table=counts.table)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, key: list[str]):
@@ -164,15 +171,6 @@ def _null_safe_on(left: DataFrame, right: DataFrame, key: list[str]):
     return cond
 
 
-def _counts_for(table: KeyedTable, rows: DataFrame, key: list[str]) -> DataFrame:
-    """Current table rows for the keys present in ``rows``, materialized in the
-    shared checkpoint folder so a later overwrite of the table cannot change
-    them."""
-    current = table.read()
-    keys = rows.select(*key)
-    return current.join(keys, _null_safe_on(current, keys, key), "left_semi").checkpoint(eager=True)
-
-
 HOURLY_SCHEMA = _schema(("Country", StringType()), ("StoreID", StringType()),
                         ("hour", TimestampType()), ("orders", LongType()),
                         ("revenue", DoubleType()))

@@ -5,12 +5,23 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from orderlake.sinks.upsert import KeyedLog, KeyedTable, min_of, sum_of, utc_day_number
-from orderlake.streaming.lakehouse import Lakehouse
-from orderlake.streaming.order_streams import merge_sessions, SESSION_SCHEMA
+from orderlake.schemas import ORDER_SCHEMA
+from orderlake.sources.topics import TopicLog, kafka_options
+from orderlake.streaming.lakehouse import CheckpointMismatch, Lakehouse
+from orderlake.streaming.order_streams import (
+    SESSION_SCHEMA,
+    hot_store_alerts_table,
+    merge_sessions,
+    start_hot_store_alerts,
+    start_store_hourly_upsert,
+    store_window_counts_table,
+)
 
 SCHEMA = StructType([StructField("k", StringType()), StructField("t", TimestampType()),
                      StructField("n", LongType()), StructField("v", DoubleType())])
@@ -116,3 +127,50 @@ def test_append_new_keys_twice_appends_once(spark):
     publish(source, wh, "snapshot")
     publish(source, wh, "snapshot")
     assert _rows(wh.read(spark, "snapshot")) == _rows(source)
+
+
+def _orders_stream(spark, folder, minutes):
+    """A stream of made-up orders of one store, all in the given minutes."""
+    rows = [(f"o-{m}-{i}", f"2026-10-01 00:{m:02d}:{i:02d}", "7", "UK-7", "UK", "Cash", 1.0) for m, n in minutes.items() for i in range(n)]
+    spark.createDataFrame(rows, ORDER_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    return spark.readStream.schema(ORDER_SCHEMA).parquet(folder)
+
+
+def test_alert_survives_a_crash_between_its_two_tables(spark, monkeypatch):
+    lake = Lakehouse.fresh(spark, "t_alert")
+    folder = lake.staging("orders")
+    stream = _orders_stream(spark, folder, {0: 3, 10: 8})
+    merge = KeyedTable.merge_batch
+
+    def crash(table, batch, batch_id):
+        if table.table.endswith("_alerts"):
+            raise RuntimeError("lost before the alert was written")
+        merge(table, batch, batch_id)
+
+    monkeypatch.setattr(KeyedTable, "merge_batch", crash)
+    with pytest.raises(StreamingQueryException):
+        start_hot_store_alerts(stream, lake, "hot", available_now=True).awaitTermination()
+    monkeypatch.setattr(KeyedTable, "merge_batch", merge)
+    start_hot_store_alerts(stream, lake, "hot", available_now=True).awaitTermination()
+    alerts = lambda: sorted((r.orders, r.alerted_at_batch) for r in hot_store_alerts_table(lake, "hot").read().collect())
+    assert alerts() == [(8, 0)]
+    # More orders raise the other window; the first alert stays as it was.
+    start_hot_store_alerts(_orders_stream(spark, folder, {1: 6, 11: 2}), lake, "hot", available_now=True).awaitTermination()
+    assert alerts() == [(8, 0), (9, 1)]
+    assert sorted(r.orders for r in store_window_counts_table(lake, "hot").read().collect()) == [9, 10]
+
+
+def test_live_report_refuses_a_fresh_checkpoint(spark):
+    lake = Lakehouse.fresh(spark, "t_pair")
+    stream = _orders_stream(spark, lake.staging("orders"), {0: 3})
+    start_store_hourly_upsert(stream, lake, available_now=True).awaitTermination()
+    lake.checkpoint = lambda layer, table: f"{lake.root}/other/{layer}/{table}"
+    with pytest.raises(CheckpointMismatch):
+        start_store_hourly_upsert(stream, lake, available_now=True)
+
+
+def test_kafka_start_position_is_passed_on():
+    log = TopicLog("broker:9092", "kafka", options={"maxOffsetsPerTrigger": "1000"})
+    assert kafka_options(log, pattern="order.*", start="latest") == {
+        "kafka.bootstrap.servers": "broker:9092", "startingOffsets": "latest", "subscribePattern": "order.*", "maxOffsetsPerTrigger": "1000"}
+    assert kafka_options(log, topics=["orders", "orderitems"])["subscribe"] == "orders,orderitems"
