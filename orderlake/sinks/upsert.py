@@ -13,9 +13,8 @@ Step 4 works from the complete staging copy, so a batch replayed after a
 failure redoes only the replacement and never counts a row twice.  A batch
 whose buckets are all new (a new day of a time-keyed table) skips the
 staging copy: a marker records that the buckets were new, so a replay just
-writes them again.  On a Delta
-table the same upsert is one ``MERGE``; this layout keeps the cost of a
-batch proportional to the buckets it touches.
+writes them again.  This layout keeps the cost of a batch proportional to the
+buckets it touches.
 
 Combine expressions must be associative and commutative (sums, least,
 greatest, sketch unions, max_by on a total order), so the final table does
