@@ -80,13 +80,17 @@ def store_features(orders: DataFrame, lines: DataFrame, item_ids: list[int]) ->
 def cluster_stores(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means cluster of each store over its mix and timing shares.
 
-    A store weighs as much as its orders, so a store name typed by hand on one
-    or two orders does not get a cluster of its own.
+    Clusters are shaped by stores with at least a tenth of the average number
+    of orders, each weighing as much as its orders; then every store joins the
+    nearest.  A store name typed by hand on one or two orders thus gets no
+    cluster of its own.
     """
     cols = [c for c in features.columns if c.startswith(("item_", "hour_"))]
     # One row per store: small, and k-means passes over it many times.
     vec = VectorAssembler(inputCols=cols, outputCol="features").transform(features).persist()
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="orders").fit(vec)
+    average = vec.agg(F.avg("orders")).first()[0] or 0
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="orders").fit(
+        vec.where(F.col("orders") >= average / 10))
     vec.unpersist()
     return model.transform(vec).select("Country", "StoreID", F.col("cluster").cast("int"),
                                        F.col("orders").cast("long"))
