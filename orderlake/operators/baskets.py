@@ -13,6 +13,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import new_run_dir
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per OrderID with the sorted distinct ItemIDs of its lines.
@@ -26,6 +28,15 @@ def baskets(lines: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("ItemID")).alias("items")))
 
 
+def _stored_baskets(lines: DataFrame) -> DataFrame:
+    """The baskets written to the shared folder, since counting and mining both
+    read them and FP-growth reads them twice."""
+    df = baskets(lines)
+    path = new_run_dir(df.sparkSession, "baskets")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _fp_model(basket_df: DataFrame, min_count: int, n_baskets: int,
               min_confidence: float = 1.0):
     # FP-growth keeps sets with freq >= ceil(minSupport * n); choose minSupport
@@ -43,7 +54,7 @@ def _itemsets(model) -> DataFrame:
 
 def frequent_itemsets(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Item sets contained in at least ceil(min_support x baskets) baskets."""
-    b = baskets(lines)
+    b = _stored_baskets(lines)
     n = b.count()
     min_count = max(1, math.ceil(min_support * n - 1e-9))
     return _itemsets(_fp_model(b, min_count, n))
@@ -53,7 +64,7 @@ def association_rules(lines: DataFrame, min_support: float = 0.01,
                       min_confidence: float = 0.3) -> DataFrame:
     """Rules X -> y with X plus y frequent and confidence at least the bound,
     from one FP-growth pass (Spark ML derives the rules from its item sets)."""
-    b = baskets(lines)
+    b = _stored_baskets(lines)
     n = b.count()
     min_count = max(1, math.ceil(min_support * n - 1e-9))
     rules = _fp_model(b, min_count, n, min_confidence).associationRules
@@ -68,7 +79,7 @@ def item_pair_affinity(lines: DataFrame, min_pair_count: int = 20) -> DataFrame:
 
     Each basket lists its pairs, counted before any shuffle; a basket holds at
     most the catalog's items, so their number is bounded."""
-    b = baskets(lines)
+    b = _stored_baskets(lines)
     n = b.count()
     within = F.flatten(F.transform("items", lambda x, i: F.transform(
         F.slice("items", i + 2, F.size("items")), lambda y: F.struct(x.alias("item_a"), y.alias("item_b")))))

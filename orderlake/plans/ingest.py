@@ -53,11 +53,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, data_dir, label="silver").read("silver_orders")
+    return ingest(spark, data_dir, IngestSettings(tables=("orders",)), label="silver").read("silver_orders")
 
 
 def silver_order_items_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, data_dir, label="silver").read("silver_orderitems")
+    return ingest(spark, data_dir, IngestSettings(tables=("orderitems",)), label="silver").read("silver_orderitems")
 
 
 def silver_order_items_compat_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +66,18 @@ def silver_order_items_compat_ingest(spark: SparkSession, data_dir: str) -> Data
     return ingest(spark, data_dir, settings, label="legacy").read("silver_orderitems")
 
 
-def _publish_snapshot(spark: SparkSession, data_dir: str, silver: str, target: str) -> DataFrame:
-    lake = ingest(spark, data_dir, label="gold")
+def _publish_snapshot(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    lake = ingest(spark, data_dir, IngestSettings(tables=(table,)), label="gold")
     warehouse = Warehouse("parquet", {"path": lake.staging("warehouse")})
-    publish(lake.read(silver), warehouse, target)
-    return warehouse.read(spark, target)
+    publish(lake.read(f"silver_{table}"), warehouse, table)
+    return warehouse.read(spark, table)
 
 
 def gold_publish_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """silver_orders copied unchanged to warehouse table ``orders``."""
-    return _publish_snapshot(spark, data_dir, "silver_orders", "orders")
+    return _publish_snapshot(spark, data_dir, "orders")
 
 
 def gold_publish_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """silver_orderitems copied unchanged to warehouse table ``orderitems``."""
-    return _publish_snapshot(spark, data_dir, "silver_orderitems", "orderitems")
+    return _publish_snapshot(spark, data_dir, "orderitems")
