@@ -226,7 +226,7 @@ def payload_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     parts = []
     for topic in ("orders", "orderitems"):
-        recs = distinct_records(inp.records([topic], spread=True))
+        recs = distinct_records(inp.records([topic]))
         parts.append(classify_payloads(recs, topic)
                      .select("topic", "partition", "offset", "reason", "raw"))
     both = parts[0].unionByName(parts[1])
