@@ -16,9 +16,13 @@ from orderlake.llm.tables import store, without
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language; fill in ``lang`` where it is missing.
 
-    A text that is null or has no letter is in none.
+    A text that is null or has no letter is in none.  When no document has a
+    ``lang`` to learn from, it stays null.
     """
-    found = language.with_languages(docs, language.learn_languages(docs)).where(F.col("lang_pred") != language.UNDETERMINED)
+    learned = language.learn_languages(docs)
+    if not learned:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.with_languages(docs, learned).where(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
