@@ -1,7 +1,7 @@
 """Benchmark passages in documents, found by SimHash and checked exactly.
 
-A window of a document is as long as the benchmark item it is compared with.
-Both get a 64-bit SimHash of their five-word shingles.  Fingerprints that
+A window of a document is as long as the benchmark item it is compared with; a
+document shorter than the item is one window.  Both get a 64-bit SimHash of their five-word shingles.  Fingerprints that
 differ in at most RADIUS bits agree in at least one of RADIUS + 1 blocks, so a
 join on block values finds every such pair; the pairs within the radius are
 then compared shingle by shingle.
@@ -88,7 +88,10 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, percent: int =
                    .groupBy("doc_id").agg(F.collect_set(F.struct("length", "start")).alias("windows")), "windows")
 
     texts = narrow(docs, "doc_id", starts.select("doc_id")).join(starts, "doc_id").select("doc_id", "windows", gram_hashes(words, K).alias("grams"))
-    whole = F.transform(F.filter("windows", lambda w: (w["start"] >= 0) & (w["start"] + w["length"] <= F.size("grams"))),
+    size = F.size("grams")
+    placed = F.array_distinct(F.transform("windows", lambda w: F.struct(w["length"].alias("length"), F.when(w["length"] > size, 0).otherwise(w["start"]).alias("start"))))
+    fits = lambda w: (w["start"] >= 0) & (w["start"] + F.least(w["length"], size) <= size) & (100 * size >= percent * w["length"])
+    whole = F.transform(F.filter(placed, fits),
                         lambda w: F.struct(w["length"].alias("length"), w["start"].alias("start"), F.slice("grams", w["start"] + 1, w["length"]).alias("window")))
     windows = store(texts.select("doc_id", F.inline(whole)).withColumn("print", simhash(F.col("window"))), "prints")
 
@@ -98,9 +101,9 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, percent: int =
     both = near.join(windows.select("doc_id", "start", "length", "window").dropDuplicates(["doc_id", "start", "length"]), ["doc_id", "start", "length"]).join(
         items.select("item_id", "item", F.size("item").alias("length")), ["item_id", "length"])
     common = _common(F.col("window"), F.col("item"))
-    alike = both.select("doc_id", "item_id", "start", "length", common.alias("common")).where(
-        F.expr(f"100 * common >= {percent} * (2 * length - common)"))
-    best = F.max(F.struct("common", (-F.col("start")).alias("before"), "length"))
+    alike = both.select("doc_id", "item_id", "start", "length", F.size("window").alias("size"), common.alias("common")).where(
+        F.expr(f"100 * common >= {percent} * (size + length - common)"))
+    best = F.max(F.struct("common", (-F.col("start")).alias("before"), "length", "size"))
     return alike.groupBy("doc_id", "item_id").agg(best.alias("b")).select(
-        "doc_id", "item_id", (-F.col("b.before")).cast("long").alias("start_word"), (F.col("b.length") + K - 1).cast("long").alias("n_words"),
-        (F.col("b.common") / (2 * F.col("b.length") - F.col("b.common"))).alias("similarity"))
+        "doc_id", "item_id", (-F.col("b.before")).cast("long").alias("start_word"), (F.col("b.size") + K - 1).cast("long").alias("n_words"),
+        (F.col("b.common") / (F.col("b.size") + F.col("b.length") - F.col("b.common"))).alias("similarity"))

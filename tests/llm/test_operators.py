@@ -140,6 +140,15 @@ def test_benchmark_passages(spark, docs, none):
     assert decontamination.benchmark_matches(none, items).count() == 0
 
 
+def test_shortened_benchmark_items(spark):
+    item = [f"word{i}" for i in range(54)]
+    texts = [item[:-1], item[1:], item[3:-3], item[:44], item[:43], ["other", *item[1:-1]]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.start_word, r.n_words, r.similarity) for r in decontamination.benchmark_matches(rows, items).collect()}
+    assert found == {0: (0, 53, 0.98), 1: (0, 53, 0.98), 2: (0, 48, 0.88), 3: (0, 44, 0.8), 5: (0, 53, 48 / 51)}
+
+
 def test_packing(docs, none, texts):
     from tokenizers import Tokenizer
 
