@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import decontamination, jobs, language, line_dedup, ngram_join, packing
-from orderlake.llm.tables import store, without
+from orderlake.llm.tables import narrow, others, store, without
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,9 +34,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
+    """Keep one document, that with the smallest id, of each group of near duplicates.
+
+    Of rows that repeat both ``doc_id`` and ``text``, one stays.
+    """
     groups = ngram_join.near_duplicate_groups(docs)
-    return without(docs, "doc_id", store(groups.where("doc_id <> component_id").select("doc_id"), "duplicates"))
+    kept = without(docs, "doc_id", store(groups.where("doc_id <> component_id").select("doc_id"), "duplicates"))
+    repeated = store(docs.groupBy("doc_id", F.xxhash64("text")).count().where("count > 1").select("doc_id"), "repeated")
+    return others(kept, "doc_id", repeated).union(narrow(kept, "doc_id", repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -16,3 +16,12 @@ def test_unlabelled_documents_keep_their_text(spark):
     kept = corpus_pipeline.identify_language(spark, docs, "")
     assert kept.columns == docs.columns
     assert {(r.doc_id, r.text, r.lang) for r in kept.collect()} == {(1, "plain words", None), (2, "né à Âge", None), (3, "数据", None)}
+
+
+def test_rows_loaded_twice_stay_once(spark):
+    rows = [(1, "first text of its own", "en"), (2, "second text, quite another", "en"), (3, "first text of its own", "en")]
+    docs = documents(spark, [*rows, *rows, (2, "same id but different words", "en")])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [
+        (1, "first text of its own"), (2, "same id but different words"), (2, "second text, quite another")]
