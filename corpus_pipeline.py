@@ -16,6 +16,7 @@ from orderlake.llm.tables import narrow, others, store, without
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language; fill in ``lang`` where it is missing.
 
+    A given ``lang`` stays, even where the text looks like another language.
     A text that is null or has no letter is in none.  When no document has a
     ``lang`` to learn from, it stays null.
     """
