@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm import (decontamination, language, licenses, line_dedup, ngram_join, packing, quality_rules,
-                           secret_scan, url_filter, window_dedup)
+                           secret_scan, sharding, token_alignment, url_filter, window_dedup)
 
 #: Rules for the pages of a crawl.
 URL_RULES = (
@@ -28,6 +28,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def piece_model() -> str:
+    """The sentence piece model in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates it belongs to."""
     return ngram_join.near_duplicate_groups(table(spark, data_dir, "documents"))
@@ -78,3 +83,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the licenses it names."""
     return licenses.license_report(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its place in one of eight shards of even size."""
+    return sharding.shard_report(table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how the tokens of two vocabularies line up in it."""
+    return token_alignment.alignment_report(table(spark, data_dir, "documents"), tokenizer_file(), piece_model())
