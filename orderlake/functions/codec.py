@@ -12,7 +12,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 #: White space that JSON allows around a value.
 JSON_SPACE = " \t\n\r"
@@ -27,14 +27,28 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def _only_value(text: Column, kind: ArrayType, options: dict[str, str]) -> Column:
+#: Field that closes a parsed array of objects; no payload has it.
+_END = "_end"
+
+
+def _only_value(text: Column, kind: StringType | StructType, options: dict[str, str]) -> Column:
     """The one JSON value that a text holds; NULL for several or none.
 
     A JSON parser stops after the first value, so trailing text would pass.
-    As the content of an array it does not.
+    The text is therefore read as the first of two values in an array, the
+    second being its checksum, which no text can hold itself.
     """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), kind, options)
-    return F.get(F.get(F.filter(F.array(values), lambda v: F.size(v) == 1), F.lit(0)), F.lit(0))
+    mark = F.xxhash64(text).cast("string")
+    if isinstance(kind, StringType):
+        end = F.concat(F.lit('"'), mark, F.lit('"'))
+        read, value, last = kind, lambda v: v[0], lambda v: v[1]
+    else:
+        end = F.concat(F.lit(f'{{"{_END}":"'), mark, F.lit('"}'))
+        read = StructType([*kind.fields, StructField(_END, StringType())])
+        value, last = lambda v: v[0].dropFields(_END), lambda v: v[1][_END]
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), ArrayType(read), options)
+    whole = F.filter(F.array(values), lambda v: (F.size(v) == 2) & (last(v) == mark))
+    return F.get(F.transform(whole, value), F.lit(0))
 
 
 def unwrap_json(text: Column) -> Column:
@@ -45,7 +59,7 @@ def unwrap_json(text: Column) -> Column:
     text (a plain JSON object, junk) passes through unchanged.
     """
     closed = F.btrim(text, F.lit(JSON_SPACE)).endswith('"')
-    inner = _only_value(text, ArrayType(StringType()), {})
+    inner = _only_value(text, StringType(), {})
     return F.when(text.startswith('"'), F.when(closed, inner)).otherwise(text)
 
 
@@ -108,12 +122,24 @@ def parse_json_object(text: Column, schema: StructType,
     closed = F.btrim(text, F.lit(JSON_SPACE)).endswith("}")
     text = _with_text_fields(text, schema, single_quotes)
     if corrupt_column is None:
-        return F.when(closed, _only_value(text, ArrayType(schema), options))
+        return F.when(closed, _only_value(text, schema, options))
     with_corrupt = StructType(schema.fields + [StructField(corrupt_column, StringType())])
-    one = _only_value(text, ArrayType(StringType()), options).isNotNull()
+    one = _only_value(text, StringType(), options).isNotNull()
     return F.when(closed & one, F.from_json(text, with_corrupt, options | {"columnNameOfCorruptRecord": corrupt_column}))
 
 
+def stated_fields(text: Column) -> Column:
+    """Every name and value of a JSON object, as a map of texts.
+
+    A value begins with ``$`` if it was a string and with ``#`` if it was a
+    number, and goes on as written; names and repeats are kept as they are.
+    """
+    named = r'(?<!\\)"\s*:\s*'
+    strings = F.regexp_replace(text, f'{named}"', '":"\\$')
+    numbers = F.regexp_replace(strings, f"{named}({JSON_NUMBER})", '":"#$1"')
+    return F.from_json(numbers, MapType(StringType(), StringType()))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (keys are readable)."""
     return F.json_object_keys(text).isNotNull()

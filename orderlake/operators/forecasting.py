@@ -50,6 +50,49 @@ def forecast_daily_orders(orders: DataFrame, horizon_days: int = 14, weeks: int
                          F.coalesce(F.col("forecast_orders"), F.lit(0.0)).alias("forecast_orders"))
 
 
+def backtest_daily_orders(orders: DataFrame, horizon_days: int = 14, weeks: int = 8) -> DataFrame:
+    """(Country, StoreID, day, forecast, actual): what ``forecast_daily_orders`` would have said.
+
+    The history is cut off ``horizon_days`` before its last day, twice as many
+    before it, and so on, as long as ``weeks`` weeks are left, and the days after
+    each cut-off are forecast from those up to it.  All cut-offs are one plan:
+    every store-day is added to the later days that it helps to forecast, so the
+    work grows with the days of the stores and not with the number of cut-offs.
+    Days with neither forecast nor orders are left out.
+    """
+    daily = (with_order_day(orders).groupBy("Country", "StoreID", "day").agg(F.count(F.lit(1)).alias("actual")))
+    daily = daily.withColumns({"_first": daily.select(F.min("day")).scalar(), "_last": daily.select(F.max("day")).scalar()})
+    first, last, span = F.col("_first"), F.col("_last"), 7 * weeks
+    # The cut-off before a day, counted back from the last day in steps.
+    cutoff = lambda day: F.date_sub(last, (horizon_days * (F.floor(F.date_diff(last, day) / horizon_days) + 1)).cast("int"))
+    tested = lambda day: (day <= last) & (F.date_diff(cutoff(day), first) + 1 >= span)
+    later = F.filter(F.transform(F.sequence(F.lit(1), F.lit(weeks + -(-horizon_days // 7))), lambda w: F.date_add("day", (7 * w).cast("int"))),
+                     lambda day: tested(day) & (F.col("day") <= cutoff(day)) & (F.date_diff(cutoff(day), F.col("day")) < span))
+    zero = F.lit(0).cast("long")
+    parts = F.concat(F.transform(later, lambda day: F.struct(day.alias("day"), F.col("actual").alias("seen"), zero.alias("actual"))),
+                     F.filter(F.array(F.struct(F.col("day"), zero.alias("seen"), F.col("actual"))), lambda s: tested(s["day"])))
+    return daily.select("Country", "StoreID", F.inline(parts)).groupBy("Country", "StoreID", "day").agg(
+        (F.sum("seen") / F.lit(float(weeks))).alias("forecast"), F.sum("actual").alias("actual"))
+
+
+def forecast_accuracy(orders: DataFrame, horizon_days: int = 14, weeks: int = 8) -> DataFrame:
+    """How far the forecast of each store was off, over all days of the back-test.
+
+    Every store has a row, also one whose days were all forecast and sold as zero.
+    """
+    dated = with_order_day(orders)
+    first, last = (dated.select(f("day")).scalar() for f in (F.min, F.max))
+    cutoffs = F.greatest(F.lit(0), F.floor((F.date_diff(last, first) + 1 - 7 * weeks) / horizon_days))
+    none = F.lit(0).cast("long")
+    stores = dated.select("Country", "StoreID").distinct().select("Country", "StoreID", F.lit(0.0).alias("forecast"), none.alias("actual"))
+    tested = backtest_daily_orders(orders, horizon_days, weeks).drop("day").unionByName(stores)
+    error = F.col("forecast") - F.col("actual")
+    days = (cutoffs * horizon_days).cast("long")
+    return tested.groupBy("Country", "StoreID").agg(F.sum("actual").alias("actual_orders"), F.sum(error).alias("e"), F.sum(F.abs(error)).alias("a")).select(
+        "Country", "StoreID", days.alias("days"), "actual_orders", (F.col("e") / days).alias("mean_error"), (F.col("a") / days).alias("mean_abs_error")
+    ).where("days > 0")
+
+
 def store_features(orders: DataFrame, lines: DataFrame, item_ids: list[int]) -> DataFrame:
     """Per store: share of units per catalog item and share of orders per
     UTC hour of day."""

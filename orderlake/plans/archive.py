@@ -54,6 +54,12 @@ def compact(spark: SparkSession, archive_uri: str, lake: Lakehouse | None = None
     return compact_archive(spark, archive_uri, lake.staging("compacted-archive"), max_lines)
 
 
+def publish_new_orders(spark: SparkSession, warehouse: Warehouse, start: DataFrame, orders: DataFrame) -> None:
+    """Fill warehouse table ``orders`` with ``start``, then append the orders whose OrderID it does not hold."""
+    publish(start, warehouse, "orders")
+    append_new_keys(spark, orders, warehouse, "orders", "OrderID")
+
+
 def incremental_publish(spark: SparkSession, data_dir: str, archive_uri: str) -> DataFrame:
     """Warehouse ``orders`` starting from the archive backfill, then appending
     the distinct silver orders whose OrderID it does not hold yet.  Running the
@@ -61,8 +67,6 @@ def incremental_publish(spark: SparkSession, data_dir: str, archive_uri: str) ->
     lake = Lakehouse.fresh(spark, "incremental")
     warehouse = Warehouse("parquet", {"path": lake.staging("warehouse")})
     start = backfill_rows(read_archive(spark, archive_uri, ["orders"]), "orders", ORDER_SCHEMA)
-    publish(start, warehouse, "orders")
     run_ingest(spark, lake, TopicLog.in_folder(data_dir), IngestSettings(tables=("orders",)))
-    source = distinct_orders(lake.read("silver_orders"))
-    append_new_keys(spark, source, warehouse, "orders", "OrderID")
+    publish_new_orders(spark, warehouse, start, distinct_orders(lake.read("silver_orders")))
     return warehouse.read(spark, "orders")

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import forecasting, generate, sales, stores
+from orderlake.operators.payload_repair import repair_payloads
 from orderlake.operators.silver import classify_payloads
 from orderlake.plans.inputs import Inputs
+from orderlake.schemas import TOPIC_SCHEMAS
 from orderlake.sinks.topics import publish_records
 from orderlake.sinks.warehouse import Warehouse, publish
 from orderlake.sources.database import TableSource, read_table_parallel
@@ -81,6 +83,21 @@ def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_daily_orders(Inputs(spark, data_dir).orders(), 14, 8)
 
 
+def order_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far that forecast would have been off on past days, per store."""
+    orders = Lakehouse.fresh(spark, "accuracy").overwrite("orders_clean", Inputs(spark, data_dir).orders())
+    return forecasting.forecast_accuracy(orders, 14, 8)
+
+
+def payload_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field values recovered from damaged payloads; the repaired rows are
+    written to ``orders_repaired`` and ``orderitems_repaired``."""
+    inp, lake = Inputs(spark, data_dir), Lakehouse.fresh(spark, "repair")
+    found = [lake.overwrite(f"{topic}_repaired", repair_payloads(distinct_records(inp.records([topic])), schema))
+             .select("topic", "partition", "offset", F.explode("recovered").alias("field", "value")) for topic, schema in TOPIC_SCHEMAS.items()]
+    return found[0].unionByName(found[1])
+
+
 def store_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average orders per store and weekday, days without orders as zero."""
     return forecasting.store_weekday_profile(Inputs(spark, data_dir).orders())

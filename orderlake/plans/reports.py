@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import baskets, quality, sales, sketches, topic_stats
+from orderlake.operators import baskets, lateness, pricing, quality, sales, sketches, topic_stats
 from orderlake.operators.silver import classify_payloads
 from orderlake.plans.inputs import Inputs, not_null
 from orderlake.sources.catalog import catalog_max_id
@@ -211,6 +211,13 @@ def price_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.price_change_audit(inp.item_records(), inp.menu())
 
 
+def item_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit sales of each item before and after every price change, per country."""
+    inp = Inputs(spark, data_dir)
+    records = Lakehouse.fresh(spark, "prices").overwrite("line_records", inp.item_records())
+    return pricing.price_elasticity(records, inp.orders())
+
+
 def unknown_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     lines = not_null(inp.lines(), "ItemID")
@@ -247,6 +254,13 @@ def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.late_records(Inputs(spark, data_dir).records(), 3600.0)
 
 
+def late_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much revenue arrived more than one hour after its order time."""
+    inp = Inputs(spark, data_dir)
+    arrivals = inp.table("topic_arrivals").where(F.col("topic") == "orders")
+    return lateness.late_order_impact(inp.order_records(), arrivals, 3600.0)
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.duplicate_messages(
         Inputs(spark, data_dir).records(["orders", "orderitems"]))

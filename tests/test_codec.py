@@ -135,9 +135,10 @@ def test_catalog_csv_with_byte_order_mark(spark, tmp_path):
 
 def test_only_whole_objects_parse(spark):
     texts = ['{"OrderID":"a"} tail', '{"OrderID":"a"}{"OrderID":"b"}', '{"OrderID":"a"},{"OrderID":"b"}', "{'OrderID':'a'}",
+             '{"OrderID":"a"}],[{"x":1}', '{"OrderID":"a"},{"_end":"1"}],[{"x":1}', '"{\\"OrderID\\":\\"a\\"}"],["x"',
              '"{\\"OrderID\\":\\"a\\"}" tail', '{"OrderID":"a","TotalAmount":"NaN"}', ' {"OrderID":"a"} ']
     rows = parse_payloads(spark.createDataFrame([(t,) for t in texts], "value string").coalesce(1), ORDER_SCHEMA).collect()
-    assert [r.OrderID for r in rows] == [None, None, None, None, None, "a", "a"]
-    assert rows[5].TotalAmount is None
+    assert [r.OrderID for r in rows] == [None] * 8 + ["a", "a"]
+    assert rows[8].TotalAmount is None
     quoted = spark.createDataFrame([(texts[3],)], "value string")
     assert parse_payloads(quoted, ORDER_SCHEMA, single_quotes=True).first().OrderID == "a"
