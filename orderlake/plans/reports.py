@@ -69,15 +69,24 @@ def publish_store_daily_revenue(lake: Lakehouse, orders: DataFrame,
                                 first_day: str | None = None,
                                 last_day: str | None = None) -> DataFrame:
     """Rebuild table ``store_daily_revenue`` (partitioned by day) for the days
-    in [first_day, last_day] (all days when not given); other days are left
-    untouched, so a rerun for a range of days is idempotent."""
-    rows = sales.store_daily_revenue(orders)
-    if first_day is not None:
-        rows = rows.where(F.col("day") >= F.to_date(F.lit(first_day)))
-    if last_day is not None:
-        rows = rows.where(F.col("day") <= F.to_date(F.lit(last_day)))
-    out = lake.replace_partitions("store_daily_revenue", rows, ["day"])
-    return out.select("Country", "StoreID", "day", "orders", "revenue")
+    in [first_day, last_day] (all days when not given).
+
+    Other days are left untouched and a day that has no orders any more ends up
+    empty, so a rerun for a range of days replaces exactly that range.
+    """
+    table = "store_daily_revenue"
+
+    def in_range(rows: DataFrame) -> DataFrame:
+        for day, keep in ((first_day, F.col("day") >= F.to_date(F.lit(first_day))), (last_day, F.col("day") <= F.to_date(F.lit(last_day)))):
+            rows = rows if day is None else rows.where(keep)
+        return rows
+
+    rows = lake.overwrite(f"{table}_rebuilt", in_range(sales.store_daily_revenue(orders)))
+    # One value for each day of the range that held rows before.
+    emptied = in_range(lake.read_path(table, rows.schema)).select("day").subtract(rows.select("day")).collect()
+    for (day,) in emptied:
+        rows.drop("day").where("false").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{lake.path(table)}/day={day}")
+    return lake.replace_partitions(table, rows, ["day"]).select("Country", "StoreID", "day", "orders", "revenue")
 
 
 def store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,17 +161,14 @@ def hll_union_of(c: str) -> Column:
     return F.hll_union_agg(c, True)
 
 
-class KeyedLog:
-    """A keyed table kept merge-on-read: for tables whose keys are unbounded
-    (every payload, every OrderID), where a micro-batch would touch nearly
-    every hash bucket and a copy-on-write merge would rewrite the table.
-
-    Each micro-batch is reduced to one row per key and written under
-    ``batch=<id>`` (overwriting that folder, so a replayed batch is
-    idempotent): the write costs the batch, not the table.  ``read`` combines
-    the latest base snapshot with the batches written after it; ``compact``
-    writes a new base snapshot (older files are left in place, readers only
-    take the newest base and the batches after it).
+class BatchTable:
+    """A plain table of reduced micro-batches, for keys without bound.
+
+    Every payload or every OrderID would touch nearly all buckets of a
+    ``KeyedTable``.  Here each micro-batch is reduced to one row per key and
+    written to its own partition ``batch=<id>``, so a write costs the batch and a
+    replayed batch replaces itself.  Reading reduces all batches with one
+    ``groupBy``; the result does not depend on how rows fell into batches.
     """
 
     def __init__(self, lake: Lakehouse, table: str, schema: StructType, keys: list[str],
@@ -182,8 +179,7 @@ class KeyedLog:
         self.keys = list(keys)
         self.combine = combine
         self.path = lake.path(table)
-        self.batch_schema = StructType(list(schema.fields) + [StructField("batch", IntegerType())])
-        lake.storage.mkdirs(f"{self.path}/deltas")
+        lake.storage.mkdirs(self.path)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         measures = [c for c in self.schema.fieldNames() if c not in self.keys]
@@ -191,36 +187,8 @@ class KeyedLog:
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         reduced = self._reduce(batch.select(*self.schema.fieldNames()))
-        reduced.write.mode("overwrite").parquet(f"{self.path}/deltas/batch={batch_id}")
-
-    def _base(self) -> tuple[str | None, int]:
-        storage = self.lake.storage
-        marker = f"{self.path}/_base"
-        if not storage.exists(marker):
-            return None, -1
-        folder, upto = storage.read_text(marker).split("\n")[:2]
-        return folder, int(upto)
-
-    def _deltas_after(self, upto: int) -> DataFrame:
-        spark = self.lake.spark
-        deltas = spark.read.schema(self.batch_schema).parquet(f"{self.path}/deltas")
-        return deltas.where(F.col("batch") > upto).drop("batch")
+        reduced.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
-        """Current rows: the base snapshot merged with later batches."""
-        base, upto = self._base()
-        rows = self._deltas_after(upto)
-        if base is not None:
-            rows = self.lake.spark.read.schema(self.schema).parquet(base).unionByName(rows)
-        return self._reduce(rows)
-
-    def compact(self) -> None:
-        """Write the current rows as a new base snapshot."""
-        spark = self.lake.spark
-        deltas = spark.read.schema(self.batch_schema).parquet(f"{self.path}/deltas")
-        upto = deltas.select(F.max("batch")).first()[0]
-        if upto is None:
-            return
-        folder = f"{self.path}/base-{upto}"
-        self.read().write.mode("overwrite").parquet(folder)
-        self.lake.storage.write_text(f"{self.path}/_base", f"{folder}\n{upto}\n")
+        """One row per key over all batches."""
+        return self._reduce(self.lake.spark.read.schema(self.schema).parquet(self.path))

@@ -27,24 +27,30 @@ ARCHIVE_TOPICS = ("orders", "orderitems")
 LINE_SEP = "\n"
 
 
-def archive_lines(records: DataFrame, bucket_s: int = 3600) -> DataFrame:
+def archive_lines(records: DataFrame, bucket_s: int = 3600, keep: tuple[str, ...] = ()) -> DataFrame:
     """Payloads unwrapped once (kept as they are when unwrapping fails) with
-    topic and epoch bucket; NULL payloads are skipped."""
+    topic and epoch bucket, and the columns to ``keep``; NULL payloads are skipped."""
     text = payload_text(F.col("value"))
     line = F.coalesce(unwrap_json(text), text)
     epoch = (F.floor(F.unix_seconds("timestamp") / F.lit(bucket_s)) * F.lit(bucket_s)).cast("long")
     return (records.where(F.col("value").isNotNull())
-            .select(line.alias("value"), F.col("topic"), epoch.alias("epoch")))
+            .select(line.alias("value"), F.col("topic"), epoch.alias("epoch"), *keep))
 
 
 def start_raw_archive(spark: SparkSession, log: TopicLog, uri: str, checkpoint: str,
                       topics: tuple[str, ...] = ARCHIVE_TOPICS, bucket_s: int = 3600,
                       max_lines: int = 10_000, available_now: bool = False,
                       trigger: str | None = None) -> StreamingQuery:
-    """Stream the listed topics into the text archive at ``uri``."""
-    lines = archive_lines(stream_topics(spark, log, topics=list(topics)), bucket_s)
+    """Stream the listed topics into the text archive at ``uri``.
+
+    Lines are gathered by topic and bucket before they are written, so that the
+    number of files follows the data and not the number of tasks.  A busy bucket
+    is split wherever its offsets pass a multiple of ``max_lines``.
+    """
+    lines = archive_lines(stream_topics(spark, log, topics=list(topics)), bucket_s, keep=("offset",))
+    lines = lines.repartition("topic", "epoch", F.floor(F.col("offset") / max_lines))
     # Folder names are text; the streaming text sink wants text columns only.
-    lines = lines.withColumn("epoch", F.col("epoch").cast("string"))
+    lines = lines.select("value", "topic", F.col("epoch").cast("string"))
     writer = (lines.writeStream.format("text").outputMode("append")
               .partitionBy("topic", "epoch")
               .option("maxRecordsPerFile", str(max_lines))

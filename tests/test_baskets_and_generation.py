@@ -156,6 +156,18 @@ def test_raw_archive_layout_and_file_cap(spark, odd_dir):
                     assert sum(1 for _ in fh) <= 200 + 5
 
 
+def test_archive_files_follow_the_data(spark, small_dir, tmp_path):
+    log = spark.read.parquet(f"{small_dir}/topic_messages.parquet")
+    log.repartition(8).write.parquet(f"{tmp_path}/log")  # every task has records of every hour
+    start_raw_archive(spark, TopicLog(path=f"{tmp_path}/log"), f"{tmp_path}/archive", f"{tmp_path}/checkpoint",
+                      bucket_s=30 * 86400, max_lines=100, available_now=True).awaitTermination()
+    buckets = log.where("topic in ('orders', 'orderitems') and value is not null").select(
+        "topic", F.floor(F.unix_seconds("timestamp") / (30 * 86400)), F.floor(F.col("offset") / 100)).distinct().count()
+    files = [f for _, _, names in os.walk(f"{tmp_path}/archive") for f in names if f.startswith("part-")]
+    lines = log.where("topic in ('orders', 'orderitems') and value is not null").count()
+    assert len(files) <= buckets + lines // 100
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -1,5 +1,5 @@
-"""Keyed tables merged batch by batch: overlapping batches, replays and
-compaction give the same rows as one merge of everything."""
+"""Keyed tables merged batch by batch: overlapping batches and replays give the
+same rows as one merge of everything."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from orderlake.sinks.upsert import KeyedLog, KeyedTable, min_of, sum_of, utc_day_number
+from orderlake.sinks.upsert import BatchTable, KeyedTable, min_of, sum_of, utc_day_number
 from orderlake.schemas import ORDER_SCHEMA
 from orderlake.sources.topics import TopicLog, kafka_options
 from orderlake.streaming.lakehouse import CheckpointMismatch, Lakehouse
@@ -52,15 +52,14 @@ def test_bucketed_merge_with_overlap_and_replay(spark):
         assert _rows(table.read()) == _rows(expected)
 
 
-def test_merge_on_read_log_with_compaction(spark):
+def test_batches_are_reduced_when_read(spark):
     lake = Lakehouse.fresh(spark, "t_log")
-    log = KeyedLog(lake, "log", SCHEMA, ["k"], {"t": min_of, "n": sum_of, "v": sum_of})
+    log = BatchTable(lake, "log", SCHEMA, ["k"], {"t": min_of, "n": sum_of, "v": sum_of})
     b0 = _batch(spark, [("a", 10, 1, 1.0), ("b", 5, 2, 2.0)])
     b1 = _batch(spark, [("a", 3, 1, None), ("c", 7, 1, 1.0)])
     b2 = _batch(spark, [("c", 1, 4, 4.0)])
     log.merge_batch(b0, 0)
     log.merge_batch(b1, 1)
-    log.compact()
     log.merge_batch(b2, 2)
     log.merge_batch(b2, 2)
     everything = b0.unionByName(b1).unionByName(b2)
@@ -108,6 +107,10 @@ def test_daily_gold_table_rerun_replaces_only_its_days(spark, small_dir):
     assert Counter({k: v for k, v in after.items() if not lo <= k[2] <= hi}) == outside
     inside = Counter({k: v for k, v in after.items() if lo <= k[2] <= hi})
     assert inside and all(k[1] != "17" for k in inside)
+    # A day whose orders are all gone loses its rows, and only that day.
+    gone = orders.where(~F.col("OrderDate").startswith("2026-11-03"))
+    left = _rows(publish_store_daily_revenue(lake, gone, "2026-11-03", "2026-11-03"))
+    assert left == Counter({k: v for k, v in after.items() if k[2] != dt.date(2026, 11, 3)}) != after
 
 
 def test_append_new_keys_twice_appends_once(spark):

@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from orderlake.functions.codec import payload_text
 from orderlake.sources.topics import TopicLog, stream_topics
 from orderlake.streaming import record_streams as rec
 from orderlake.streaming.lakehouse import Lakehouse
 
 
-def test_dedup_keeps_records_that_arrive_late(spark, small_dir, tmp_path):
-    log = spark.read.parquet(f"{small_dir}/topic_messages.parquet")
-    # Newest records first: everything in the second delivery is late.
-    middle = log.agg(F.percentile_approx(F.unix_seconds("timestamp"), 0.5)).first()[0]
+def _results(spark, log, cuts, folder):
+    """Rows of the three record streams when the log arrives in parts, newest first."""
     lake = Lakehouse.fresh(spark, "late")
-    folder = str(tmp_path / "topic_messages.parquet")
-    for part in (F.unix_seconds("timestamp") > middle, F.unix_seconds("timestamp") <= middle):
-        log.where(part).write.mode("append").parquet(folder)
-        records = stream_topics(spark, TopicLog(path=folder), topics=["orders", "orderitems"])
-        rec.start_message_dedup(records, lake, available_now=True).awaitTermination()
-    wanted = log.where("topic in ('orders', 'orderitems') and value is not null").select("topic", "value").distinct().count()
-    assert rec.message_dedup_table(lake).read().count() == wanted
+    for low, high in cuts:
+        part = log.where((F.unix_seconds("timestamp") > low) & (F.unix_seconds("timestamp") <= high))
+        part.write.mode("append").parquet(folder)
+        stream = lambda *topics: stream_topics(spark, TopicLog(path=folder), topics=list(topics))
+        bronze = lambda topic: stream(topic).select(payload_text(F.col("value")).alias("value"), F.col("timestamp").alias("producer_timestamp"))
+        started = [rec.start_message_dedup(stream("orders", "orderitems"), lake, available_now=True),
+                   rec.start_orders_upsert(stream("orders"), lake, available_now=True),
+                   *rec.start_order_line_join(bronze("orders"), bronze("orderitems"), lake, available_now=True)]
+        for query in started:
+            query.awaitTermination()
+    tables = (rec.distinct_messages(rec.message_records_table(lake)), rec.current_orders(rec.orders_current_table(lake)), rec.joined_order_lines(lake))
+    return [Counter(map(tuple, t.collect())) for t in tables]
+
+
+def test_late_parts_change_no_result(spark, small_dir, tmp_path):
+    log = spark.read.parquet(f"{small_dir}/topic_messages.parquet")
+    low, first, second = log.agg(F.percentile_approx(F.unix_seconds("timestamp"), [0.0, 0.3, 0.7])).first()[0]
+    late = _results(spark, log, [(second, 1 << 40), (first, second), (low - 1, first)], str(tmp_path / "parts"))
+    assert late == _results(spark, log, [(low - 1, 1 << 40)], str(tmp_path / "whole")) and all(late)
+    records = log.where("topic in ('orders', 'orderitems') and value is not null").select("topic", "partition", "offset").distinct().count()
+    assert sum(row[3] * n for row, n in late[0].items()) == records
 
 
 def test_a_failing_warehouse_read_is_no_missing_table(spark):
