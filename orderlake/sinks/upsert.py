@@ -181,14 +181,15 @@ class BatchTable:
         self.path = lake.path(table)
         lake.storage.mkdirs(self.path)
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
+    def reduce(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
         measures = [c for c in self.schema.fieldNames() if c not in self.keys]
         return rows.groupBy(*self.keys).agg(*[self.combine[c](c).alias(c) for c in measures])
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reduced = self._reduce(batch.select(*self.schema.fieldNames()))
+        reduced = self.reduce(batch.select(*self.schema.fieldNames()))
         reduced.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """One row per key over all batches."""
-        return self._reduce(self.lake.spark.read.schema(self.schema).parquet(self.path))
+        return self.reduce(self.lake.spark.read.schema(self.schema).parquet(self.path))

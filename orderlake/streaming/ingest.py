@@ -125,6 +125,7 @@ def start_bronze(spark: SparkSession, lake: Lakehouse, log: TopicLog,
         lake.pair(table, checkpoint)
         writer = (env.drop("topic").writeStream.outputMode("append")
                   .queryName(f"{lake.database}_{table}")
+                  .options(**lake.append_options())
                   .option("checkpointLocation", checkpoint))
         queries.append(_trigger(writer, settings.bronze_trigger, available_now)
                        .toTable(f"{lake.database}.{table}"))

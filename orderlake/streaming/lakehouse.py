@@ -17,6 +17,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.session import new_run_dir
@@ -101,12 +102,16 @@ class Storage:
 class Lakehouse:
     """Names and locations of layer tables and checkpoints under one root."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str):
+    def __init__(self, spark: SparkSession, root: str, database: str, table_format: str = "parquet"):
+        """``table_format`` is that of the tables it creates.  All but ``parquet``
+        are taken to grow with an append (``mergeSchema``) and to know ``MERGE``,
+        as Delta tables do; their connector has to be installed."""
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
             raise ValueError(f"invalid database name {database!r}")
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        self.table_format = table_format
         self.storage = Storage(spark)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/tables'")
 
@@ -116,6 +121,11 @@ class Lakehouse:
         root = new_run_dir(spark, label)
         return cls(spark, root, f"{label}_{uuid.uuid4().hex[:10]}")
 
+    @property
+    def merges(self) -> bool:
+        """Whether the table format adds columns and merges rows by itself."""
+        return self.table_format != "parquet"
+
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
 
@@ -142,9 +152,9 @@ class Lakehouse:
         part = ""
         if partition_by:
             part = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
-        self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING parquet{part} "
+        self.spark.sql(f"CREATE TABLE {self.name(table)} ({cols}) USING {self.table_format}{part} "
                        f"LOCATION '{self.path(table)}'")
-        if partition_by and self.storage.exists(self.path(table)):
+        if partition_by and not self.merges and self.storage.exists(self.path(table)):
             # Re-attaching existing data: register its partitions.
             self.spark.sql(f"MSCK REPAIR TABLE {self.name(table)}")
 
@@ -152,7 +162,8 @@ class Lakehouse:
         """Add the schema's missing columns (nullable) to the table.
 
         Rows written before read NULL in the new columns.  A column whose type
-        would change is refused.
+        would change is refused.  A format that merges schemas adds the columns
+        itself, with the first append that has them (``append_options``).
         """
         current = {f.name: f.dataType for f in self.read(table).schema.fields}
         added = []
@@ -164,9 +175,20 @@ class Lakehouse:
                         f"not {f.dataType.simpleString()}")
             else:
                 added.append(f"`{f.name}` {f.dataType.simpleString()}")
-        if added:
+        if added and not self.merges:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({', '.join(added)})")
 
+    def append_options(self) -> dict[str, str]:
+        """Writer options of an append that may bring new columns."""
+        return {"mergeSchema": "true"} if self.merges else {}
+
+    def merge_newer(self, table: str, rows: DataFrame, key: str, version: list[str]) -> None:
+        """Merge one row per key into a table: new keys are inserted, and a row is
+        replaced by one whose ``version`` columns are greater."""
+        both = lambda side: F.struct(*[F.col(f"{side}.{c}") for c in version])
+        (rows.alias("new").mergeInto(f"{self.database}.{table}", F.col(f"{table}.{key}") == F.col(f"new.{key}"))
+         .whenMatched(both("new") > both(table)).updateAll().whenNotMatched().insertAll().merge())
+
     def pair(self, table: str, checkpoint: str) -> None:
         """Check and record that ``checkpoint`` drives writes to ``table``."""
         st = self.storage
@@ -215,7 +237,7 @@ class Lakehouse:
 
     def overwrite(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Replace the table's contents (or create it) and return it read back."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
+        writer = df.write.mode("overwrite").format(self.table_format).option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.database}.{table}")
