@@ -23,7 +23,9 @@ DIMENSIONS = 1024
 SYMBOLS = 64
 NGRAM = 3
 UNDETERMINED = "und"
-BLOCK_CHARS = 200_000
+#: Characters and texts of a group whose vectors are made together; a group
+#: takes a number for each of its texts and distinct n-grams.
+BLOCK_CHARS, BLOCK_TEXTS = 200_000, 256
 #: Prototypes are collected to the driver: so many languages at most.
 MOST_LANGUAGES = 1000
 
@@ -63,11 +65,11 @@ def text_vectors(texts: list[str]) -> np.ndarray:
 
 
 def _groups(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Rows in groups of bounded length: (first row, texts)."""
+    """Rows in groups of bounded length and number: (first row, texts)."""
     first, group, size = 0, [], 0
     for i, value in enumerate(column):
         text = value.as_py() or ""
-        if group and size + len(text) > BLOCK_CHARS:
+        if group and (size + len(text) > BLOCK_CHARS or len(group) == BLOCK_TEXTS):
             yield first, group
             first, group, size = i, [], 0
         group.append(text)

@@ -2,16 +2,19 @@
 
 Every three consecutive lines with a word form a window (blank lines between
 them do not matter, nor do spaces within them).  Windows are compared across
-and within documents; the first occurrence, by doc_id and position, stays, and
-the lines that later occurrences cover go.
+and within documents, and the lines that later occurrences cover go.  The first
+occurrence, by doc_id and position, stays, except for lines that a later one
+overlaps: of four equal lines one is left.  Covered lines are merged into
+intervals, and a text is cut once at their ends.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.phrases import let
 from orderlake.llm.tables import fresh, map_words, narrow, others, store, with_text
 from orderlake.llm.words import WORD_BASE, Block, run_hashes
 
@@ -36,15 +39,30 @@ def _line_windows(rows, block: Block) -> dict:
             "h2": run_hashes(lines, at, at + LINES, SECOND_BASE).view(np.int64)}
 
 
+def _intervals(lines: Column) -> Column:
+    """(first, last) of every run of consecutive numbers in a sorted array."""
+    begins = F.filter(lines, lambda n, i: (i == 0) | (F.get(lines, i - 1) < n - 1))
+    ends = F.filter(lines, lambda n, i: (i == F.size(lines) - 1) | (F.get(lines, i + 1) > n + 1))
+    return F.zip_with(begins, ends, lambda first, last: F.struct(first.alias("first"), last.alias("last")))
+
+
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lines): numbers, from 0, of the lines that later occurrences cover."""
+    """(doc_id, intervals): first and last number, from 0, of the runs of lines that later occurrences cover."""
     numbers = [f"line{i}" for i in range(LINES)]
     found = map_words(with_text(documents, id_col, text_col), _line_windows,
                       f"doc_id long, {', '.join(f'{n} int' for n in numbers)}, h1 long, h2 long")
     place = F.struct("doc_id", "line0")
     first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = found.join(first.select("h1", "h2", "first"), ["h1", "h2"]).where(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set(F.array(*numbers)))).alias("lines"))
+    lines = later.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.array(*numbers))))).alias("lines"))
+    return lines.select("doc_id", _intervals(F.col("lines")).alias("intervals"))
+
+
+def _without(lines: Column, gone: Column) -> Column:
+    """The lines outside some intervals: a slice before each of them, and one after the last."""
+    begin = lambda i: F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["last"] + 1)
+    end = lambda i: F.coalesce(F.get(gone, i)["first"], F.size(lines))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: F.slice(lines, begin(i) + 1, end(i) - begin(i))))
 
 
 def dedup_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str | None = None) -> DataFrame:
@@ -57,16 +75,17 @@ def dedup_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     column for the number of lines removed (it replaces one of that name).
     """
     key, gone = fresh(documents, "_key"), fresh(documents, "_gone")
-    lines = store(repeated_lines(documents, id_col, text_col).select(F.col("doc_id").alias(key), F.col("lines").alias(gone)), "lines")
+    lines = store(repeated_lines(documents, id_col, text_col).select(F.col("doc_id").alias(key), F.col("intervals").alias(gone)), "lines")
     touched = narrow(documents, id_col, lines.select(key))
     touched = touched.join(lines, touched[id_col].cast("long") == lines[key], "left")
     rest = others(documents, id_col, lines.select(key))
     joined = touched.unionByName(rest.withColumns({c: F.lit(None).cast(t) for c, t in lines.dtypes}))
-    left = F.array_join(F.filter(F.split(text_col, "\n", -1), lambda _, i: ~F.array_contains(gone, i)), "\n")
-    text = F.when(F.col(gone).isNull(), F.col(text_col)).when(left.rlike(r"[^ \t-\r]"), left).otherwise("")
+    left = let(F.split(text_col, "\n", -1), lambda parts: F.array_join(_without(parts, F.col(gone)), "\n"))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(let(left, lambda t: F.when(t.rlike(r"[^ \t-\r]"), t).otherwise("")))
     out = joined.withColumn(text_col, text)
     if removed_col:
-        out = out.withColumn(removed_col, F.coalesce(F.size(gone), F.lit(0)))
+        removed = F.aggregate(gone, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+        out = out.withColumn(removed_col, F.coalesce(removed, F.lit(0)))
     return out.drop(key, gone)
 
 

@@ -34,8 +34,9 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: How the vocabulary's tokenizer splits a text before merging.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Encoded chunks that a worker remembers.
-REMEMBERED = 500_000
+#: Bytes that the chunks remembered by a worker may take, at some 200 for each
+#: chunk besides its characters and ids.
+REMEMBERED, ENTRY = 128 << 20, 200
 _encoders: dict[str, ChunkEncoder] = {}
 
 
@@ -46,14 +47,21 @@ class ChunkEncoder(dict):
         import tiktoken
 
         super().__init__()
+        self.used = 0
         with open(ranks, "rb") as lines:
             ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        ids = array("I", self.encoding.encode_ordinary(chunk)).tobytes()
+        size = ENTRY + 4 * len(chunk) + len(ids)
+        if size > REMEMBERED >> 8:  # a long unbroken string is not worth its place
+            return ids
+        if self.used + size > REMEMBERED:
             self.clear()
-        self[chunk] = ids = array("I", self.encoding.encode_ordinary(chunk)).tobytes()
+            self.used = 0
+        self.used += size
+        self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import (decontamination, language, licenses, line_dedup, ngram_join, packing, quality_rules,
@@ -100,6 +102,34 @@ def test_line_dedup(docs, none, texts):
     assert rows[None].text == "no id" and line_dedup.dedup_lines(none).columns == none.columns
 
 
+def test_repeated_lines_between_blank_ones(spark):
+    texts = ["a b\nc\n\nd\ne", "x\na  b \n\n\nc\nd\ny\n", "s\ns\ns\ns", "q\nq\nq", "q\nq\nq"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.text) for r in line_dedup.line_dedup_report(rows).collect()}
+    assert found == {0: (0, texts[0]), 1: (3, "x\n\n\ny\n"), 2: (3, "s"), 3: (0, texts[3]), 4: (3, "")}
+
+
+def test_long_repeated_text_is_cut_in_time(spark):
+    text = "\n".join(f"line {i}" for i in range(100_000))
+    rows = spark.createDataFrame([(1, text), (2, f"{text}\nown")], "doc_id long, text string")
+    began = time.monotonic()
+    assert {(r.doc_id, r.n_removed, len(r.text)) for r in line_dedup.line_dedup_report(rows).collect()} == {(1, 0, len(text)), (2, 100_000, 3)}
+    assert time.monotonic() - began < 60
+
+
+def test_groups_of_short_texts_are_bounded():
+    texts = pa.array(["word"] * 1000 + ["long " * 50_000, "word"])
+    groups = list(language._groups(texts))
+    assert [first for first, _ in groups] == [0, 256, 512, 768, 1000, 1001] and sum(len(g) for _, g in groups) == 1002
+
+
+def test_remembered_chunks_are_bounded(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED", 100_000)
+    encoder = packing.ChunkEncoder(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoder.encode("x" * 9999 + "".join(f" word{i}" for i in range(3000)))
+    assert 0 < encoder.used <= 100_000 and max(map(len, encoder)) < 20
+
+
 def test_quality_rules(spark, docs, none, texts):
     assert quality_rules.fit_quality_rules(docs, spark.createDataFrame([], "doc_id long, quality int")) == []
     rng = np.random.default_rng(1)
