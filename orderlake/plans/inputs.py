@@ -12,13 +12,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from orderlake.functions.codec import payload_text
 from orderlake.operators.silver import (
     distinct_order_items,
     distinct_orders,
     order_items_from_records,
     orders_from_records,
+    parse_payloads,
 )
+from orderlake.schemas import TOPIC_SCHEMAS
 from orderlake.sources.catalog import type_menu
 from orderlake.sources.topics import TopicLog, distinct_records, read_topics
 
@@ -66,6 +70,11 @@ class Inputs:
         recs = distinct_records(self.records(["orders"]))
         return orders_from_records(recs, keep=["partition", "offset", "timestamp"])
 
+    def extended_records(self, topic: str, *optional: StructField) -> DataFrame:
+        """Parsed records of a topic as above, with optional payload fields."""
+        recs = distinct_records(self.records([topic])).withColumn("value", payload_text(F.col("value")))
+        return parse_payloads(recs, StructType([*TOPIC_SCHEMAS[topic].fields, *optional]), keep=["partition", "offset", "timestamp"])
+
     def item_records(self) -> DataFrame:
         """One parsed line per distinct (partition, offset), with record
         position and time."""

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField
 
-from orderlake.operators import baskets, lateness, pricing, quality, sales, sketches, topic_stats
+from orderlake.operators import baskets, double_charges, lateness, net_sales, pricing, quality, sales, schema_drift, sketches, topic_stats
 from orderlake.operators.silver import classify_payloads
 from orderlake.plans.inputs import Inputs, not_null
+from orderlake.schemas import TOPIC_SCHEMAS
 from orderlake.sources.catalog import catalog_max_id
 from orderlake.sources.topics import distinct_records
 from orderlake.streaming.lakehouse import Lakehouse
@@ -142,6 +144,19 @@ def store_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.store_revenue_anomalies(store_daily_revenue_rows(spark, data_dir))
 
 
+def net_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each country earned per day after cancelled orders and line discounts."""
+    inp = Inputs(spark, data_dir)
+    return net_sales.net_revenue_daily(inp.extended_records("orders", StructField("Status", StringType())),
+                                       inp.extended_records("orderitems", StructField("DiscountApplied", DoubleType())))
+
+
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue change came from volume, prices and mix."""
+    inp = Inputs(spark, data_dir)
+    return net_sales.revenue_change_drivers(inp.item_records(), inp.orders())
+
+
 # --- approximate and sampled ---------------------------------------------------
 
 def approx_distinct_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +211,13 @@ def order_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_total_reconcile(inp.orders(), inp.lines())
 
 
+def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of orders with the same store, amount and basket within ten minutes."""
+    inp = Inputs(spark, data_dir)
+    orders = double_charges.orders_with_baskets(inp.orders(), inp.lines())
+    return double_charges.double_charges(Lakehouse.fresh(spark, "charges").overwrite("order_baskets", orders), 600)
+
+
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return quality.orphan_order_items(inp.lines(), inp.orders())
@@ -270,6 +292,12 @@ def late_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_order_impact(inp.order_records(), arrivals, 3600.0)
 
 
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types in the payloads of all topics, and what silver loses of them."""
+    fields = schema_drift.payload_fields(distinct_records(Inputs(spark, data_dir).records()), TOPIC_SCHEMAS)
+    return schema_drift.schema_drift(Lakehouse.fresh(spark, "drift").overwrite("payload_fields", fields))
+
+
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.duplicate_messages(
         Inputs(spark, data_dir).records(["orders", "orderitems"]))

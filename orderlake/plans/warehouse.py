@@ -59,3 +59,9 @@ def warehouse_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     audited = lake.overwrite("orders_audited", star.missing_orders(live.unionByName(archived), warehouse.read(spark, "orders")))
     lake.overwrite("orders_missing", audited.where("missing").drop("missing"))
     return star.missing_by_country(audited)
+
+
+def store_site_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived and live orders credited to the store site open on their day."""
+    inp = Inputs(spark, data_dir)
+    return stores.site_sales(all_orders(inp), store_master_extract(spark, data_dir), inp.table("store_clocks"))
