@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from orderlake.plans import archive
+from orderlake.plans import archive, streams
 from orderlake.schemas import TOPIC_LOG_SCHEMA
 
 START = datetime(2026, 10, 1, tzinfo=timezone.utc)
@@ -36,3 +36,8 @@ def test_raw_archive_takes_every_file(spark, data_dir):
     hours = [int((START + timedelta(hours=i)).timestamp()) for i in range(24)]
     assert sorted((r.topic, r.epoch) for r in found) == sorted((t, h) for t in ("orders", "orderitems") for h in hours)
     assert {json.loads(r.value)["OrderID"] for r in found} == {f"o{i}" for i in range(24)}
+
+
+def test_republishing_takes_every_file(spark, data_dir):
+    found = streams.silver_orders_republish(spark, data_dir).collect()
+    assert sorted(json.loads(json.loads(bytes(r.value)))["OrderID"] for r in found) == sorted(f"o{i}" for i in range(24))
