@@ -5,7 +5,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from orderlake.plans import archive, streams
+from orderlake.plans import archive, catalog, streams
 from orderlake.schemas import TOPIC_LOG_SCHEMA
 
 START = datetime(2026, 10, 1, tzinfo=timezone.utc)
@@ -41,3 +41,8 @@ def test_raw_archive_takes_every_file(spark, data_dir):
 def test_republishing_takes_every_file(spark, data_dir):
     found = streams.silver_orders_republish(spark, data_dir).collect()
     assert sorted(json.loads(json.loads(bytes(r.value)))["OrderID"] for r in found) == sorted(f"o{i}" for i in range(24))
+
+
+def test_store_clusters_take_every_file(spark, data_dir):
+    found = catalog.store_clusters(spark, data_dir).collect()
+    assert sorted((r.StoreID, r.orders) for r in found) == [(str(i), 3) for i in range(1, 9)]
