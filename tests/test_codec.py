@@ -142,3 +142,9 @@ def test_only_whole_objects_parse(spark):
     assert rows[8].TotalAmount is None
     quoted = spark.createDataFrame([(texts[3],)], "value string")
     assert parse_payloads(quoted, ORDER_SCHEMA, single_quotes=True).first().OrderID == "a"
+
+
+def test_each_json_layer_is_read_once(spark):
+    # A text that is named several times in an expression would be unwrapped again each time.
+    typed = parse_payloads(spark.createDataFrame([("{}",)], "value string"), ORDER_SCHEMA)
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 2
