@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected
-from orderlake.llm.tables import map_words, narrow, store, with_text
+from orderlake.llm.tables import map_words, narrow, store, stored, with_text
 from orderlake.llm.words import distinct_shingles, mix
 
 #: An n-gram in so many texts goes to the end of the order.
@@ -166,12 +166,13 @@ def _compare(pairs: DataFrame, docs: DataFrame, k: int) -> DataFrame:
         return {"doc_id": rows.column("doc_id"),
                 "grams": pa.array([s.view(np.int64) for s in distinct_shingles(block, k)], pa.list_(pa.int64()))}
 
-    sets = store(map_words(narrow(docs, "doc_id", wanted), make, "doc_id long, grams array<long>", True)
-                 .dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"), "compared")
-    both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("gb")), "b")
-            .join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("ga")), "a"))
-    shared = F.size(F.array_intersect("ga", "gb"))
-    return store(both.select("a", "b", shared.alias("overlap"), (F.size("ga") + F.size("gb") - shared).alias("joint")), "compared")
+    sets = (map_words(narrow(docs, "doc_id", wanted), make, "doc_id long, grams array<long>", True)
+            .dropDuplicates(["doc_id"]).join(wanted, "doc_id", "left_semi"))
+    with stored(sets, "grams") as sets:
+        both = (pairs.join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("gb")), "b")
+                .join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("ga")), "a"))
+        shared = F.size(F.array_intersect("ga", "gb"))
+        return store(both.select("a", "b", shared.alias("overlap"), (F.size("ga") + F.size("gb") - shared).alias("joint")), "compared")
 
 
 def similar_links(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5, percent: int = 80) -> DataFrame:
